@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import ancestor_walk
+from tessera.operators.graph import ancestor_closure
 from tessera.sources.tables import read_table
 
 # Settings that must be equal for two runs to be compared.
@@ -53,15 +53,18 @@ def _commit_graph(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
 
 
 def nearest_baseline(spark: SparkSession, base: str) -> DataFrame:
-    """For every benchmarked build: nearest ancestor (breadth-first depth) that has bench rows."""
+    """For every benchmarked build: nearest ancestor (breadth-first depth) that has bench rows.
+
+    Ties at one depth go to the later commit; builds without such an ancestor get nulls.
+    """
     runs = _runs(spark, base)
     builds = runs.select("build_commit").distinct()
     edges, nodes = _commit_graph(spark, base)
     full = nodes.select("commit_hash", F.substring("commit_hash", 1, 7).alias("build_commit"), "committed_at")
-    starts = builds.join(full, "build_commit").select(F.col("build_commit").alias("start"), F.col("commit_hash").alias("node"))
     measured = full.join(builds, "build_commit", "left_semi").select(F.col("commit_hash").alias("node"), "build_commit", "committed_at")
-    walk = ancestor_walk(edges, starts, stop=measured)
-    hits = walk.filter(F.col("depth") > 0).join(measured, "node")
+    reach = ancestor_closure(edges, stop=measured.select("node"))
+    starts = measured.select(F.col("node"), F.col("build_commit").alias("start"))
+    hits = reach.join(starts, "node").join(measured.withColumnRenamed("node", "anc"), "anc")
     best = hits.groupBy("start").agg(F.min_by(F.struct("build_commit", "depth"), F.struct(F.col("depth"), (-F.unix_micros("committed_at")).alias("t"))).alias("b"))
     return builds.join(best, builds.build_commit == best.start, "left").select(
         builds.build_commit, F.col("b.build_commit").alias("baseline_commit"), F.col("b.depth").cast("int").alias("depth")
@@ -82,8 +85,9 @@ def bench_latest_unmeasured(spark: SparkSession, base: str, build: str | None =
     runs = _runs(spark, base)
     build = build or newest_build(runs)
     edges, nodes = _commit_graph(spark, base)
-    start = nodes.filter(F.substring("commit_hash", 1, 7) == F.lit(build)).select(F.lit(build).alias("start"), F.col("commit_hash").alias("node"))
-    anc = ancestor_walk(edges, start).select(F.substring("node", 1, 7).alias("build_commit")).distinct()
+    own = nodes.filter(F.substring("commit_hash", 1, 7) == F.lit(build)).select(F.col("commit_hash").alias("node"))
+    reach = ancestor_closure(edges).join(own, "node", "left_semi").select(F.col("anc").alias("node"))
+    anc = own.unionByName(reach).select(F.substring("node", 1, 7).alias("build_commit")).distinct()
     cands = runs.select("build_commit", "build_number").join(anc, "build_commit", "left_anti")
     latest = cands.agg(F.max_by("build_commit", F.struct("build_number", "build_commit")).alias("latest"))
     return latest.select(F.lit(build).alias("build"), "latest")
