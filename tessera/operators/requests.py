@@ -66,10 +66,10 @@ def merge_ngram_tables(*tables: DataFrame) -> DataFrame:
 
 
 def static_predictions(table: DataFrame, n: int = 2, min_total: int = 2, min_share_pct: int = 50) -> DataFrame:
-    """Best continuation per key of size n: highest count, ties by smaller token; confidence test."""
+    """Best continuation per key of size n: highest count, ties by smaller token (null last); confidence test."""
     t = table.filter(F.col("n") == n)
     g = t.groupBy("ngram").agg(
-        F.min_by("next", F.struct((-F.col("cnt")).alias("c"), F.col("next").alias("t"))).alias("best"),
+        F.min_by("next", F.struct((-F.col("cnt")).alias("c"), F.col("next").isNull().alias("z"), F.col("next").alias("t"))).alias("best"),
         F.max("cnt").alias("max_cnt"),
         F.sum("cnt").alias("total"),
     )

@@ -140,13 +140,13 @@ def bench_param_grid(spark: SparkSession, base: str) -> DataFrame:
     """All test instances of the parameter lists; list values are the table's distinct values.
 
     The lists are collected as sorted distinct arrays in one aggregate (bounded by
-    the number of distinct values) and expanded with explode.
+    the number of distinct values) and expanded with explode.  Null is not a
+    runnable setting, so it is not a list value.
     """
     runs = read_table(spark, base, "bench_results")
     lists = runs.agg(F.array_sort(F.collect_set("model_filename")).alias("models"), F.array_sort(F.collect_set("n_threads")).alias("threads"))
     g = lists.select(F.explode("models").alias("model_filename"), "threads")
     g = g.select("model_filename", F.explode("threads").alias("n_threads"))
-    g = g.select("model_filename", "n_threads", F.explode(F.array(F.lit(512))).alias("pp"), F.explode(F.array(F.lit(128))).alias("tg")) if False else g
     g = g.select("model_filename", "n_threads", F.lit(2048).alias("n_batch"), F.explode(F.array(F.lit(False), F.lit(True))).alias("flash_attn"))
     n_prompt, n_gen = 512, 128
     variants = []
@@ -251,7 +251,8 @@ BENCH_VARYING_PROPERTIES_SQL = " UNION ALL ".join(
 
 BENCH_PARAM_GRID_SQL = """
 SELECT m.model_filename, CAST(t.n_threads AS INTEGER) AS n_threads, 2048 AS n_batch, f.flash_attn, CAST(v.n_prompt AS INTEGER) AS n_prompt, CAST(v.n_gen AS INTEGER) AS n_gen
-FROM (SELECT DISTINCT model_filename FROM bench_results) m, (SELECT DISTINCT n_threads FROM bench_results) t,
+FROM (SELECT DISTINCT model_filename FROM bench_results WHERE model_filename IS NOT NULL) m,
+     (SELECT DISTINCT n_threads FROM bench_results WHERE n_threads IS NOT NULL) t,
      (VALUES (false), (true)) f(flash_attn), (VALUES (512, 0), (0, 128), (512, 128)) v(n_prompt, n_gen)
 """
 
