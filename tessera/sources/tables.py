@@ -184,9 +184,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table folder (or file glob) as a stream of Parquet files with its explicit schema."""
+def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None, file_glob: str | None = None) -> DataFrame:
+    """Read a folder as a stream of Parquet files with the table's explicit schema.
+
+    ``file_glob`` limits the stream to matching file names in the folder.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(path)
