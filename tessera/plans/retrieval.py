@@ -401,3 +401,43 @@ SELECT c.query_id, 'Answer the question based only on the following context:' ||
        || coalesce(q.text, '') || chr(10) AS prompt, CAST(c.n AS INTEGER) AS n_context
 FROM c LEFT JOIN documents q ON q.doc_id = c.query_id
 """
+
+
+# ------------------------------------------------------------------ export and pooling
+
+
+@F.pandas_udf(T.StringType())
+def float32_base64(vectors: pd.Series) -> pd.Series:
+    """Standard base64 of the vector's float32 values in little-endian byte order."""
+    import base64
+
+    return vectors.map(lambda v: None if v is None else base64.b64encode(np.asarray(v, dtype="<f4").tobytes()).decode("ascii"))
+
+
+def embedding_export(spark: SparkSession, base: str) -> DataFrame:
+    e = read_table(spark, base, "embeddings")
+    return e.select("vec_id", float32_base64(F.col("embedding")).alias("b64"), F.size("embedding").alias("json_len"))
+
+
+def pool_vectors(df: DataFrame, key: str, order: str, vec: str) -> DataFrame:
+    """Per sequence: token count, element-wise mean, first and last vector by ``order``."""
+    from tessera.operators.vectors import assemble, long_values
+
+    ends = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_tokens"), F.min_by(vec, order).alias("first_vec"), F.max_by(vec, order).alias("last_vec"))
+    means = long_values(df, [key], vec).groupBy(key, "col").agg(F.avg("v").alias("m"))
+    return ends.join(assemble(means, [key], "col", "m", "mean_vec"), key, "left").select(key, "n_tokens", "mean_vec", "first_vec", "last_vec")
+
+
+def vector_pooling(spark: SparkSession, base: str) -> DataFrame:
+    e = read_table(spark, base, "embeddings").filter(F.col("label").isNotNull())
+    return pool_vectors(e, "label", "vec_id", "embedding")
+
+
+VECTOR_POOLING_SQL = """
+WITH e AS (SELECT * FROM embeddings WHERE label IS NOT NULL),
+m AS (SELECT label, list(m ORDER BY col) AS mean_vec FROM (
+        SELECT label, col, avg(v) AS m FROM (SELECT label, unnest(range(len(embedding))) AS col, unnest(embedding)::DOUBLE AS v FROM e) GROUP BY ALL)
+      GROUP BY label),
+f AS (SELECT label, count(*) AS n_tokens, arg_min(embedding, vec_id) AS first_vec, arg_max(embedding, vec_id) AS last_vec FROM e GROUP BY label)
+SELECT f.label, f.n_tokens, m.mean_vec, f.first_vec, f.last_vec FROM f LEFT JOIN m USING (label)
+"""
