@@ -169,3 +169,65 @@ def exact_percentiles(
         F.when(F.col("_vhi").isNull(), F.col("_vlo")).otherwise(F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("value"),
         "n",
     )
+
+
+def _greedy_step(fill: np.ndarray, starts: np.ndarray, x: int, budget: int) -> None:
+    """One chunk of size ``x`` for every carried fill level at once (in place)."""
+    new = (fill > 0) & (fill + x > budget)
+    starts += new
+    np.copyto(fill, np.minimum(np.where(new, x, fill + x), budget))
+
+
+def greedy_batches(df: DataFrame, order_cols: Sequence[str | F.Column], size_col: str, budget: int, batch_col: str = "batch", partitions: int | None = None) -> DataFrame:
+    """Number rows into consecutive batches of at most ``budget`` total size, greedily in order.
+
+    A row joins the current batch unless the batch is non-empty and would pass
+    the budget, then it opens the next batch (first batch 0); a row larger than
+    the budget is a batch of its own.  Sizes are integers of at least 1.
+
+    The fold runs in parallel without a single-task scan: the only state carried
+    from row to row is the current batch's fill, and every fill of at least
+    ``budget`` acts alike, so there are ``budget + 1`` states.  Each range
+    partition first computes, for every possible fill at its start, the fill at
+    its end and the number of batches it opens (one numpy vector step per row).
+    The driver chains these small tables over the partitions (partitions times
+    states numbers) and a second pass labels the rows from each partition's
+    actual carried-in state.
+    """
+    laid = range_sorted(df, order_cols, partitions)
+    states = budget + 1
+
+    def summarise(batches):
+        pid = TaskContext.get().partitionId()
+        fill = np.arange(states, dtype=np.int64)
+        starts = np.zeros(states, dtype=np.int64)
+        for pdf in batches:
+            for x in pdf[size_col].to_numpy(dtype=np.int64).tolist():
+                _greedy_step(fill, starts, x, budget)
+        yield pd.DataFrame({"pid": [pid], "end_fill": [fill.tolist()], "n_starts": [starts.tolist()]})
+
+    summary = laid.select(size_col).mapInPandas(summarise, "pid int, end_fill array<long>, n_starts array<long>").collect()
+    carry: dict[int, tuple[int, int]] = {}
+    fill, batch = 0, 0
+    for r in sorted(summary, key=lambda r: r["pid"]):
+        carry[r["pid"]] = (fill, batch)
+        fill, batch = int(r["end_fill"][fill]), batch + int(r["n_starts"][fill])
+
+    out_schema = T.StructType(list(laid.schema.fields) + [T.StructField(batch_col, T.LongType(), False)])
+
+    def label(batches):
+        f, b = carry.get(TaskContext.get().partitionId(), (0, 0))
+        for pdf in batches:
+            sizes = pdf[size_col].to_numpy(dtype=np.int64)
+            out = np.empty(len(sizes), dtype=np.int64)
+            for i, x in enumerate(sizes.tolist()):
+                if f > 0 and f + x > budget:
+                    b += 1
+                    f = x
+                else:
+                    f += x
+                f = min(f, budget)
+                out[i] = b
+            yield pdf.assign(**{batch_col: out})
+
+    return laid.mapInPandas(label, out_schema)

@@ -441,3 +441,20 @@ m AS (SELECT label, list(m ORDER BY col) AS mean_vec FROM (
 f AS (SELECT label, count(*) AS n_tokens, arg_min(embedding, vec_id) AS first_vec, arg_max(embedding, vec_id) AS last_vec FROM e GROUP BY label)
 SELECT f.label, f.n_tokens, m.mean_vec, f.first_vec, f.last_vec FROM f LEFT JOIN m USING (label)
 """
+
+
+TOKEN_BUDGET = 512
+
+
+def chunk_sizes(text: Column) -> Column:
+    """Number of space-separated pieces of a chunk, at least 1."""
+    return F.greatest(F.size(F.split(text, " ")), F.lit(1)).cast("int")
+
+
+def token_budget_batches(spark: SparkSession, base: str, budget: int = TOKEN_BUDGET) -> DataFrame:
+    """Chunks of the line chunker grouped greedily, in chunk order, into batches within the token budget."""
+    from tessera.operators.ordered import greedy_batches
+
+    taken, _ = folder_scan(read_table(spark, base, "source_files"))
+    chunks = chunk_table(taken).select("chunk_no", chunk_sizes(F.col("text")).alias("size"))
+    return greedy_batches(chunks, ["chunk_no"], "size", budget).select("chunk_no", "batch", "size")

@@ -79,3 +79,33 @@ def test_topk_in_several_query_batches_equals_one_batch(spark):
     one = sorted(tuple(r) for r in retrieval.topk_search(q, d, 5).collect())
     many = sorted(tuple(r) for r in retrieval.topk_search(q, d, 5, budget=2048).collect())
     assert one == many
+
+
+def _sequential_batches(sizes: list[int], budget: int) -> list[int]:
+    fill, batch, out = 0, 0, []
+    for x in sizes:
+        if fill > 0 and fill + x > budget:
+            batch, fill = batch + 1, 0
+        fill += x
+        out.append(batch)
+    return out
+
+
+@pytest.mark.parametrize("budget", [512, 7, 1])
+def test_token_budget_batches_match_sequential_fold(spark, budget):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    chunks = sorted((r["chunk_no"], r["text"]) for r in retrieval.rag_chunk_files(spark, base).collect())
+    sizes = [max(len(t.split(" ")), 1) for _, t in chunks]
+    want = list(zip([c for c, _ in chunks], _sequential_batches(sizes, budget), sizes))
+    got = sorted(tuple(r) for r in retrieval.token_budget_batches(spark, base, budget=budget).collect())
+    assert got == want
+
+
+def test_greedy_batches_over_many_partitions(spark):
+    from tessera.operators.ordered import greedy_batches
+
+    # made up for the test: sizes around the budget, including rows larger than it
+    sizes = [(i, (i * 37) % 23 + 1) for i in range(2000)]
+    df = spark.createDataFrame(sizes, "k long, size int")
+    got = [r["batch"] for r in greedy_batches(df, ["k"], "size", 20, partitions=16).orderBy("k").collect()]
+    assert got == _sequential_batches([s for _, s in sizes], 20)
