@@ -458,3 +458,67 @@ def token_budget_batches(spark: SparkSession, base: str, budget: int = TOKEN_BUD
     taken, _ = folder_scan(read_table(spark, base, "source_files"))
     chunks = chunk_table(taken).select("chunk_no", chunk_sizes(F.col("text")).alias("size"))
     return greedy_batches(chunks, ["chunk_no"], "size", budget).select("chunk_no", "batch", "size")
+
+
+# ------------------------------------------------------------------ fill-in-the-middle prompts
+
+FIM_BUDGET = 512
+# Control tokens of the fill-in-the-middle prompt layout: prefix, suffix, middle, file separator.
+FIM_PREFIX, FIM_SUFFIX, FIM_MIDDLE, FIM_FILE_SEP = "<|fim_prefix|>", "<|fim_suffix|>", "<|fim_middle|>", "<|file_sep|>"
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, " "), lambda w: w != "")
+
+
+def fim_prompts(files: DataFrame, extra: DataFrame, budget: int = FIM_BUDGET) -> DataFrame:
+    """Code-completion prompts within a token budget (tokens = space-separated pieces).
+
+    ``files`` holds (file_id, text); each file is cut at its middle line, which is
+    the held-out target.  The prefix keeps its last tokens (at most three
+    quarters of the budget less the 3 control tokens), the suffix its first
+    tokens (at most a quarter less 2), and ``extra`` (file_id, extra) fills what
+    is left, from its end.
+    """
+    lines = F.split("text", "\n")
+    k = F.floor(F.size(lines) / 2).cast("int")
+    cut = files.select(
+        "file_id",
+        F.when(k > 0, F.concat(F.array_join(F.slice(lines, 1, k), "\n"), F.lit("\n"))).otherwise(F.lit("")).alias("prefix"),
+        F.element_at(lines, k + 1).alias("middle"),
+        F.when(F.size(lines) > k + 1, F.concat(F.lit("\n"), F.array_join(F.slice(lines, k + 2, F.size(lines)), "\n"))).otherwise(F.lit("")).alias("suffix"),
+    )
+    pw, sw = _words(F.col("prefix")), _words(F.col("suffix"))
+    quarter = budget // 4
+    t = cut.select("file_id", "middle", pw.alias("pw"), sw.alias("sw"))
+    t = t.select(
+        "file_id", "middle", "pw", "sw",
+        F.least(F.size("pw"), F.lit(3 * quarter - 3)).alias("n_prefix"),
+        F.least(F.size("sw"), F.greatest(F.lit(0), F.lit(quarter - 2))).alias("n_suffix"),
+    )
+    t = t.join(extra, "file_id", "left").withColumn("ew", _words(F.coalesce("extra", F.lit(""))))
+    room = F.greatest(F.lit(0), F.lit(budget) - F.col("n_prefix") - F.col("n_suffix") - 4)
+    t = t.withColumn("n_extra", F.least(F.size("ew"), room))
+
+    def tail(arr: str, n: str) -> Column:
+        return F.when(F.col(n) > 0, F.slice(arr, F.size(arr) - F.col(n) + 1, F.col(n))).otherwise(F.array().cast("array<string>"))
+
+    extra_text = F.when(F.col("n_extra") > 0, F.concat(F.lit(FIM_FILE_SEP), F.array_join(tail("ew", "n_extra"), " "), F.lit("\n"))).otherwise(F.lit(""))
+    prompt = F.concat(
+        extra_text,
+        F.lit(FIM_PREFIX), F.array_join(tail("pw", "n_prefix"), " "),
+        F.lit(FIM_SUFFIX), F.array_join(F.slice("sw", 1, F.col("n_suffix")), " "),
+        F.lit(FIM_MIDDLE),
+    )
+    return t.select("file_id", prompt.alias("prompt"), "middle", F.col("n_prefix").cast("int"), F.col("n_suffix").cast("int"), F.col("n_extra").cast("int"))
+
+
+def fill_in_middle_prompt(spark: SparkSession, base: str, budget: int = FIM_BUDGET) -> DataFrame:
+    """Prompts for every text file, with the previous file's last chunk (path order) as extra context."""
+    taken, _ = folder_scan(read_table(spark, base, "source_files"))
+    files = taken.filter(F.col("text").isNotNull()).select("file_id", "text")
+    chunks = chunk_table(taken)
+    first = chunks.groupBy("file_id").agg(F.min("chunk_no").alias("first_chunk"))
+    before = chunks.select((F.col("chunk_no") + 1).alias("first_chunk"), F.col("text").alias("extra"))
+    extra = first.join(before, "first_chunk").select("file_id", "extra")
+    return fim_prompts(files, extra, budget)

@@ -109,3 +109,20 @@ def test_greedy_batches_over_many_partitions(spark):
     df = spark.createDataFrame(sizes, "k long, size int")
     got = [r["batch"] for r in greedy_batches(df, ["k"], "size", 20, partitions=16).orderBy("k").collect()]
     assert got == _sequential_batches([s for _, s in sizes], 20)
+
+
+@pytest.mark.parametrize("budget", [512, 40])
+def test_fill_in_middle_prompts_respect_budget(spark, budget):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    files = {fid: body for fid, body in duck(base).sql("SELECT file_id, body FROM source_files WHERE lower(path) LIKE '%.txt' AND body IS NOT NULL").fetchall()}
+    rows = retrieval.fill_in_middle_prompt(spark, base, budget=budget).collect()
+    assert {r["file_id"] for r in rows} == set(files)
+    for r in rows:
+        assert r["n_prefix"] + r["n_suffix"] + r["n_extra"] + 4 <= max(budget, 4)
+        lines = files[r["file_id"]].split("\n")
+        k = len(lines) // 2
+        assert r["middle"] == lines[k]
+        prefix_words = [w for w in ("\n".join(lines[:k]) + "\n" if k else "").split(" ") if w]
+        kept = " ".join(prefix_words[len(prefix_words) - r["n_prefix"]:]) if r["n_prefix"] else ""
+        assert retrieval.FIM_PREFIX + kept + retrieval.FIM_SUFFIX in r["prompt"]
+        assert r["prompt"].endswith(retrieval.FIM_MIDDLE)
