@@ -10,8 +10,13 @@ STOP_WORDS = ("</s>", "<|im_end|>", "###", "\nUser:", "<|eot_id|>")
 
 
 def distinct_events(df: DataFrame) -> DataFrame:
-    """One row per event_id; repeated deliveries are identical copies."""
-    return df.dropDuplicates(["event_id"])
+    """One row per event_id; repeated deliveries are identical copies.
+
+    Copies share their request, so rows are clustered by req_id and deduplicated
+    on (req_id, event_id) there: the per-request work that follows reuses that
+    partitioning instead of shuffling all events a second time.
+    """
+    return df.repartition("req_id").dropDuplicates(["req_id", "event_id"])
 
 
 def token_streams(events: DataFrame) -> DataFrame:
