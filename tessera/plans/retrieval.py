@@ -345,12 +345,30 @@ def rag_prompt_assembly(spark: SparkSession, base: str, k: int = TOP_K) -> DataF
 # ------------------------------------------------------------------ index build
 
 
+def _hashed_vector(text: str | None, dim: int) -> list[float] | None:
+    import re
+    import zlib
+
+    if text is None:
+        return None
+    words = [w for w in re.split(r"[^\w]+", text.lower()) if w]
+    counts = np.bincount([zlib.crc32(w.encode("utf-8")) % dim for w in words], minlength=dim).astype(np.float64)
+    norm = np.sqrt((counts * counts).sum())
+    return (counts / norm if norm > 0 else counts).tolist()
+
+
 def hashed_embedding(text: Column, dim: int = EMBED_DIM) -> Column:
-    """Unit-length hashed bag-of-words vector: a stand-in model when none is given."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    buckets = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(dim)))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"))
-    return normalised(counts)
+    """Unit-length hashed bag-of-words vector: a stand-in model when none is given.
+
+    Words are hashed (CRC32) into ``dim`` buckets and counted with numpy, one
+    Arrow batch of texts at a time, so the cost is linear in the words.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def embed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: _hashed_vector(t, dim))
+
+    return embed(text)
 
 
 def build_index(chunks: DataFrame, embed: Callable[[Column], Column] = hashed_embedding) -> DataFrame:
@@ -522,3 +540,44 @@ def fill_in_middle_prompt(spark: SparkSession, base: str, budget: int = FIM_BUDG
     before = chunks.select((F.col("chunk_no") + 1).alias("first_chunk"), F.col("text").alias("extra"))
     extra = first.join(before, "first_chunk").select("file_id", "extra")
     return fim_prompts(files, extra, budget)
+
+
+# ------------------------------------------------------------------ reranking
+
+# Separator layout of a cross-encoder input: query and document as one sequence.
+RERANK_BOS, RERANK_EOS, RERANK_SEP = "<s>", "</s>", "</s><s>"
+
+
+def rerank_input(query: Column, document: Column) -> Column:
+    return F.concat(F.lit(RERANK_BOS), F.coalesce(query, F.lit("")), F.lit(RERANK_SEP), F.coalesce(document, F.lit("")), F.lit(RERANK_EOS))
+
+
+def hashed_similarity(query: Column, document: Column) -> Column:
+    """Stand-in relevance model: cosine of the hashed bag-of-words vectors of both texts."""
+    a, b = hashed_embedding(F.coalesce(query, F.lit(""))), hashed_embedding(F.coalesce(document, F.lit("")))
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+
+
+def rerank(pairs: DataFrame, texts: DataFrame, score: Callable[[Column, Column], Column] = hashed_similarity) -> DataFrame:
+    """Format (query_id, doc_id, rank) pairs as model inputs, score them and rank by score per query.
+
+    ``texts`` holds (id, text) for both queries and documents.  Each query has
+    only its retrieved candidates, so the ranking window is bounded by k.
+    """
+    q = texts.select(F.col("id").alias("query_id"), F.col("text").alias("query_text"))
+    d = texts.select(F.col("id").alias("doc_id"), F.col("text").alias("doc_text"))
+    j = pairs.join(q, "query_id", "left").join(d, "doc_id", "left")
+    scored = j.select(
+        "query_id", "doc_id", F.col("rank").alias("retrieval_rank"),
+        rerank_input(F.col("query_text"), F.col("doc_text")).alias("model_input"),
+        score(F.col("query_text"), F.col("doc_text")).alias("score"),
+    )
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id"))
+    return scored.withColumn("rerank", F.row_number().over(w).cast("int"))
+
+
+def rerank_table(spark: SparkSession, base: str, k: int = TOP_K, score: Callable[[Column, Column], Column] = hashed_similarity) -> DataFrame:
+    """Retrieved documents of every query, reranked by the relevance model's score."""
+    hits = cosine_topk_search(spark, base, k)
+    texts = read_table(spark, base, "documents").select(F.col("doc_id").alias("id"), "text")
+    return rerank(hits, texts, score)

@@ -126,3 +126,19 @@ def test_fill_in_middle_prompts_respect_budget(spark, budget):
         kept = " ".join(prefix_words[len(prefix_words) - r["n_prefix"]:]) if r["n_prefix"] else ""
         assert retrieval.FIM_PREFIX + kept + retrieval.FIM_SUFFIX in r["prompt"]
         assert r["prompt"].endswith(retrieval.FIM_MIDDLE)
+
+
+def test_rerank_orders_each_query_by_score(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = retrieval.rerank_table(spark, base).collect()
+    hits = retrieval.cosine_topk_search(spark, base).collect()
+    assert sorted((r["query_id"], r["doc_id"], r["retrieval_rank"]) for r in rows) == sorted((h["query_id"], h["doc_id"], h["rank"]) for h in hits)
+    by_query: dict = {}
+    for r in rows:
+        by_query.setdefault(r["query_id"], []).append(r)
+    for group in by_query.values():
+        ordered = sorted(group, key=lambda r: (-r["score"], r["doc_id"]))
+        assert [r["rerank"] for r in ordered] == list(range(1, len(group) + 1))
+        for r in group:
+            assert r["model_input"].startswith(retrieval.RERANK_BOS) and retrieval.RERANK_SEP in r["model_input"]
+            assert -1e-9 <= r["score"] <= 1 + 1e-9
