@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, quality, secrets, token_counts, url_rules
+from tessera.llm import byte_bpe, decontamination, language_model, ngram_join, quality, secrets, token_counts, url_rules
 
 URL_RULES = (
     url_rules.listed_rule("allow", "org", "/"),
@@ -71,3 +71,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
     return found.select("doc_id", *map(count, secrets.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents tied together by a 3-gram similarity of 90 percent or more, named by the smallest id of each group."""
+    linked = ngram_join.link_documents(table(spark, folder, "documents").select("doc_id", "text"), similarity=90, words_each=3)
+    least = linked.where("set_class is not null").groupBy("set_class").agg(F.min("doc_id").alias("component_id"))
+    return linked.join(least, "set_class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, with the item and the share they hold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_items(docs, table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of every document; a seventh of the ids is held out from training."""
+    held_out = lambda: fold(F.col("doc_id"), 7) == 2
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = language_model.score_documents(docs, ~held_out())
+    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
