@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -66,6 +69,11 @@ def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
     return os.path.join(checkpoint_root(spark), "jobs", job, tag)
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A folder name under the shared folder that no other run has."""
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
 _SHIPPED: set[str] = set()
 
 
