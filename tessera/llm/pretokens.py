@@ -22,7 +22,7 @@ from tessera.llm.packing import mixed, run_hashes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER, LETTER, NUMBER, SPACE = range(4)
 SLICE_CHARS = 1 << 20
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 250_000
 
 
 @lru_cache(1)
