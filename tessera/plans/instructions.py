@@ -112,11 +112,10 @@ def instruction_training_text(spark: SparkSession, base: str, model_name: str =
     rec = read_table(spark, base, "instructions")
     out_dir = out_dir or job_dir(spark, "instruction_training_text", base)
     bad = F.when(F.col("instruction").isNull(), F.lit("null instruction")).when(F.col("output").isNull(), F.lit("null output"))
-    rec = rec.withColumn("reject_reason", bad)
+    rec = seeded_split(rec).withColumn("reject_reason", bad)  # the same split as in training_split, whatever is rejected
     rejected = rec.filter(F.col("reject_reason").isNotNull()).select("rec_id", "source_file", "line_no", "reject_reason")
     good = rec.filter(F.col("reject_reason").isNull())
-    text = good.select("rec_id", "category", render_instruction(good, family).alias("text"))
-    split = seeded_split(text)
+    split = good.select("rec_id", "category", render_instruction(good, family).alias("text"), "split")
     split.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/text")
     rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
     return spark.read.parquet(f"{out_dir}/text").select("rec_id", "category", "text", "split")

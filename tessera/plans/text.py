@@ -66,10 +66,10 @@ def nfd(texts: pd.Series) -> pd.Series:
 
 def normalize_words(text: Column) -> Column:
     """Word-piece normalisation: accents decomposed and dropped, lower case, control characters
-    removed, white space unified, and punctuation split off as separate words."""
+    removed, white space unified, and punctuation and ideographs split off as separate words."""
     t = F.regexp_replace(nfd(F.lower(text)), r"\p{Mn}", "")
     t = F.regexp_replace(t, r"[\p{Cc}\p{Cf}&&[^\t\n\r]]", "")
-    t = F.regexp_replace(t, r"([\p{P}\p{S}])", " $1 ")
+    t = F.regexp_replace(t, r"([\p{P}\p{S}\p{IsHan}])", " $1 ")
     return F.filter(F.split(F.trim(F.regexp_replace(t, r"\s+", " ")), " "), lambda w: w != "")
 
 

@@ -122,7 +122,7 @@ def test_fill_in_middle_prompts_respect_budget(spark, budget):
         lines = files[r["file_id"]].split("\n")
         k = len(lines) // 2
         assert r["middle"] == lines[k]
-        prefix_words = [w for w in ("\n".join(lines[:k]) + "\n" if k else "").split(" ") if w]
+        prefix_words = [w for w in ("\n".join(lines[:k]) + "\n" if k else "").split(" ")] if k else []
         kept = " ".join(prefix_words[len(prefix_words) - r["n_prefix"]:]) if r["n_prefix"] else ""
         assert retrieval.FIM_PREFIX + kept + retrieval.FIM_SUFFIX in r["prompt"]
         assert r["prompt"].endswith(retrieval.FIM_MIDDLE)

@@ -1,53 +1,71 @@
-"""Corpus tokenising against a brute-force encoder, and the round-trip audit."""
+"""Word pieces against trying every piece at every place, and the round-trip audit."""
 
 from __future__ import annotations
 
 import os
 import re
+import unicodedata
 
 import pytest
 
 from tessera.plans import tokens
-from tessera.plans.instructions import CORPUS_VOCABULARY_SQL
 from tests.oracle import duck
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_tokenize_matches_brute_force(spark, folder):
+def pieces_of(con):
+    rows = con.sql("SELECT token_id, piece, kind FROM vocab_tokens ORDER BY token_id DESC").fetchall()
+    return {p: i for i, p, k in rows if k == "normal"}, next(i for i, _, k in rows if k == "unknown")
+
+
+def encode(text: str, pieces: dict[str, int], unknown: int) -> list[int]:
+    text = "".join(c for c in unicodedata.normalize("NFD", text) if c.isspace() or (unicodedata.category(c)[0] not in "CM" and c != "�"))
+    ids = []
+    for word in re.findall(r"[!-/:-@\[-`{-~]|[一-鿿]|[^\s!-/:-@\[-`{-~一-鿿]+", text):
+        parts = re.split(r"([^\w])", word) if any(unicodedata.category(c)[0] == "P" for c in word) and len(word) > 1 else [word]
+        for part in filter(None, parts):
+            rest, found = "▁" + "".join(c.lower() for c in part), []
+            while rest:
+                fits = [p for p in pieces if rest.startswith(p)] if len(rest) < 3 else [rest[:n] for n in range(1, len(rest) + 1) if rest[:n] in pieces]
+                if not fits:
+                    found = [unknown]
+                    break
+                best = max(fits, key=len)
+                found.append(pieces[best])
+                rest = rest[len(best) :]
+            ids += found
+    return ids
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_pieces_match_brute_force(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     con = duck(base)
-    vocab = {w: i for i, w, _ in con.sql(CORPUS_VOCABULARY_SQL).fetchall() if i < 50}
-    got = {r["doc_id"]: r for r in tokens.corpus_tokenize(spark, base, vocab_size=50).collect()}
-    for doc_id, text in con.sql("SELECT doc_id, text FROM documents").fetchall():
-        want = [vocab.get(w, 50) for w in re.findall("[a-z]+", (text or "").lower())]
-        assert list(got[doc_id]["ids"]) == want
-        assert got[doc_id]["n_unknown"] == want.count(50)
+    pieces, unknown = pieces_of(con)
+    got = {r.file_id: r for r in tokens.wordpiece_tokenize(spark, base).collect()}
+    bodies = con.sql("SELECT file_id, body FROM source_files WHERE body IS NOT NULL").fetchall()
+    assert set(got) == {i for i, _ in bodies}
+    for file_id, body in bodies[:40]:
+        want = encode(body, pieces, unknown)
+        assert got[file_id].token_ids == want
+        assert got[file_id].n_unknown == want.count(unknown)
+
+
+def test_words():
+    assert tokens.words_of("Héllo,  WORLD\t中文 a​b $5 ẞ ×") == ["hello", ",", "world", "中", "文", "ab", "$", "5", "ß", "×"]
+
+
+def test_no_word_is_lost_to_a_large_vocabulary():
+    pieces = {tokens.WORD_START + f"w{i}": i for i in range(10_000)}
+    assert tokens.WordPieces(pieces, 10_000).encode("w9999 W5000 other") == [9999, 5000, 10_000]
 
 
 def test_audit_lists_only_texts_that_change(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     con = duck(base)
-    vocab = [w for i, w, _ in sorted(con.sql(CORPUS_VOCABULARY_SQL).fetchall())]
-    index = {w: i for i, w in enumerate(vocab)}
-    flagged = {r["doc_id"]: r for r in tokens.detokenize_roundtrip_audit(spark, base, vocab_size=len(vocab)).collect()}
+    pieces, unknown = pieces_of(con)
+    names = {i: p for p, i in pieces.items()} | {unknown: "▁<unk>"}
+    flagged = {r.doc_id for r in tokens.detokenize_roundtrip_audit(spark, base).collect()}
+    coded = {r.doc_id: r.token_ids for r in tokens.corpus_tokenize(spark, base).collect()}
     for doc_id, text in con.sql("SELECT doc_id, text FROM documents").fetchall():
-        words = re.findall("[a-z]+", (text or "").lower())
-        back = " ".join(w if w in index else "<unk>" for w in words)
+        back = "".join(names[i] for i in coded[doc_id]).replace("▁", " ").strip()
         assert (doc_id in flagged) == (back != (text or ""))
-
-
-def test_vocabulary_bound_is_checked(spark):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    with pytest.raises(ValueError):
-        tokens.vocabulary_lookup(tokens.corpus_vocabulary(spark, base), 3)
-
-
-def test_decode_inverts_encode_on_known_words(spark):
-    from pyspark.sql import functions as F
-
-    vocab = ["the", "cat", "sat"]
-    df = spark.createDataFrame([("The cat sat",), ("the dog",)], "t string")
-    ids = tokens.encode(tokens.words_of(F.col("t")), vocab, 3)
-    rows = df.select(ids.alias("ids")).select("ids", tokens.decode(F.col("ids"), vocab).alias("back")).collect()
-    assert [list(r["ids"]) for r in rows] == [[0, 1, 2], [0, 3]]
-    assert [r["back"] for r in rows] == ["the cat sat", "the <unk>"]
