@@ -100,7 +100,7 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
-            parts = char_slices([t or "" for t in texts.to_pylist()])
+            parts = char_slices(texts)
             return pa.array([ids for part in parts for ids in encode_texts(part, tokens.value)], type=pa.binary())
 
         return encode(text)

@@ -1,7 +1,7 @@
 """Texts of an Arrow batch as one flat byte array, with their words and word shingles as hashes.
 
 Work on flat arrays costs a few nanoseconds a byte instead of a Python object for
-each word.  A batch is taken in slices of about a megabyte, so memory follows the
+each word.  A batch is taken in slices of a quarter of a megabyte, so memory follows the
 longest single text (about 50 bytes for each of its bytes), never the batch.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SPACES = (9, 10, 11, 12, 13, 32)
 
 IS_SPACE = np.zeros(256, dtype=bool)

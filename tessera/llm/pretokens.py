@@ -10,18 +10,20 @@ and looked up by hash afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 from tessera.llm.packing import mixed, run_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER, LETTER, NUMBER, SPACE = range(4)
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
+ROWS_AT_ONCE = 64
 CACHED_PIECES = 250_000
 
 
@@ -102,14 +104,15 @@ class PieceTable:
         return [known[key] for key in keys], index, np.searchsorted(starts, offsets)
 
 
-def char_slices(texts: list[str], limit: int = SLICE_CHARS):
-    """Successive texts with at most `limit` characters together, unless one text is longer."""
+def char_slices(texts: pa.Array, limit: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """Successive texts with at most `limit` characters together, unless one text is longer; null is an empty text."""
     held, size = [], 0
-    for text in texts:
-        if held and size + len(text) > limit:
-            yield held
-            held, size = [], 0
-        held.append(text)
-        size += len(text)
+    for at in range(0, len(texts), ROWS_AT_ONCE):
+        for text in texts.slice(at, ROWS_AT_ONCE).to_pylist():
+            if held and size + len(text or "") > limit:
+                yield held
+                held, size = [], 0
+            held.append(text or "")
+            size += len(text or "")
     if held:
         yield held

@@ -139,7 +139,7 @@ def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Col
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        done = [shared.value.scores(part) for part in char_slices([t or "" for t in texts.to_pylist()])]
+        done = [shared.value.scores(part) for part in char_slices(texts)]
         return pa.array(np.concatenate(done) if done else [], type=pa.float64())
 
     return score(text)

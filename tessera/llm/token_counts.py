@@ -92,7 +92,7 @@ def token_count(spark: SparkSession, text: Column, vocabulary_path: str) -> Colu
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        done = [count_texts(part, vocabulary.value) for part in char_slices([t or "" for t in texts.to_pylist()])]
+        done = [count_texts(part, vocabulary.value) for part in char_slices(texts)]
         return pa.array(np.concatenate(done) if done else [], type=pa.int64())
 
     return count(text)
