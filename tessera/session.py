@@ -18,6 +18,10 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Long texts make large Arrow batches.  Spark's own limit, if nobody has changed it, gives way to a smaller one.
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARK_BATCH_BYTES, BATCH_BYTES = "67108864b", str(4 << 20)
+
 
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera", checkpoint_dir: str | None = None
@@ -78,13 +82,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (executors) of the session.
+    """Make this package importable in Python workers (executors) of the session, and bound their batches.
 
     Zips the installed package once per application and registers it with
     ``addPyFile``; jobs that run Python on executors call this first.
     """
     import shutil
 
+    if spark.conf.get(BATCH_CONF, SPARK_BATCH_BYTES) == SPARK_BATCH_BYTES:
+        spark.conf.set(BATCH_CONF, BATCH_BYTES)
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
