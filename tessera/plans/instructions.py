@@ -264,7 +264,7 @@ FROM s
 INSTRUCTION_TRAINING_TEXT_SQL = f"""
 WITH g AS (SELECT * FROM instructions WHERE instruction IS NOT NULL AND output IS NOT NULL),
 s AS (SELECT rec_id, CASE WHEN row_number() OVER (ORDER BY md5(CAST(rec_id AS VARCHAR) || '|42'), rec_id) <= CAST(floor(0.05 * count(*) OVER () + 0.5) AS BIGINT)
-                          THEN 'test' ELSE 'train' END AS split FROM g)
+                          THEN 'test' ELSE 'train' END AS split FROM instructions)
 SELECT g.rec_id, g.category,
        'Below is an instruction that describes a task, paired with an input that provides further context. Write a response that appropriately completes the request.' || chr(10)
        || '[Category: ' || coalesce(regexp_replace(g.category, '^{WS}+|{WS}+$', '', 'g'), '') || ']' || chr(10)
