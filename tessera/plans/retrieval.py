@@ -11,6 +11,7 @@ batches, each a separate pass over the documents.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.arrays import let, normalize
 from tessera.operators.ordered import running_totals
-from tessera.session import job_dir
+from tessera.session import job_dir, ship_package
 from tessera.sources.tables import read_table
 
 TAKEN_SUFFIXES = ("txt", "pdf")
@@ -31,7 +33,8 @@ BROADCAST_BUDGET = 64 * 1024 * 1024
 MAXABS_TARGET = 32760.0
 SPLIT_SIZE = 500
 SPLIT_OVERLAP = 100
-SPLIT_SEPARATORS = ("\n\n", "\n", " ", "")
+SPLIT_SEPARATORS = ("\n\n", "\n", " ")
+WORD_START = re.compile(r"(?<=\s)\S")
 EMBED_DIM = 64
 ANSWER_TEMPLATE_HEAD = "Answer the question based only on the following context:\n"
 ANSWER_TEMPLATE_QUESTION = "\n\nQuestion: "
@@ -86,46 +89,28 @@ def rag_folder_scan(spark: SparkSession, base: str, out_dir: str | None = None)
 
 # ------------------------------------------------------------------ line chunks
 
-CHUNK_STATE = "struct<chunks:array<struct<filepos:bigint,text:string>>,cur:string,cur_pos:bigint,off:bigint>"
+def cut_lines(text: str, limit: int = CHUNK_BYTES) -> list[dict]:
+    """Chunks of whole lines, each the shortest run of lines longer than ``limit`` bytes of UTF-8.
+
+    A rest of at most ``limit`` bytes joins the last chunk.  ``filepos`` is the
+    offset of a chunk's first byte.  An empty text has no chunks.
+    """
+    data, starts = text.encode(), [0]
+    while (line_end := data.find(b"\n", starts[-1] + limit)) >= 0:
+        starts.append(line_end + 1)
+    if len(starts) > 1 and len(data) - starts[-1] <= limit:
+        starts.pop()
+    return [{"filepos": start, "text": data[start:end].decode()} for start, end in zip(starts, [*starts[1:], len(data)]) if end > start]
 
 
 def line_chunks(text: Column, limit: int = CHUNK_BYTES) -> Column:
-    """Chunks of a text grown line by line until their UTF-8 size passes ``limit``.
+    """The chunks that ``cut_lines`` makes of each text; null for a null text."""
 
-    Pieces keep their trailing newline.  A chunk is closed right after the piece
-    that takes it past the limit; a non-empty rest joins the last chunk (or is
-    the only chunk).  Each chunk carries the byte offset of its first byte.
-    """
-    pieces = F.split(text, "(?<=\n)")
-    init = F.struct(
-        F.array().cast("array<struct<filepos:bigint,text:string>>").alias("chunks"),
-        F.lit("").alias("cur"),
-        F.lit(0).cast("bigint").alias("cur_pos"),
-        F.lit(0).cast("bigint").alias("off"),
-    ).cast(CHUNK_STATE)
-
-    def step(s: Column, piece: Column) -> Column:
-        grown = F.concat(s["cur"], piece)
-        off = s["off"] + F.octet_length(piece)
-        full = F.octet_length(grown) > limit
-        return F.struct(
-            F.when(full, F.concat(s["chunks"], F.array(F.struct(s["cur_pos"].alias("filepos"), grown.alias("text"))))).otherwise(s["chunks"]).alias("chunks"),
-            F.when(full, F.lit("")).otherwise(grown).alias("cur"),
-            F.when(full, off).otherwise(s["cur_pos"]).alias("cur_pos"),
-            off.alias("off"),
-        ).cast(CHUNK_STATE)
-
-    def finish(s: Column) -> Column:
-        n = F.size(s["chunks"])
-        last = F.element_at(s["chunks"], n)
-        joined = F.concat(F.slice(s["chunks"], 1, n - 1), F.array(F.struct(last["filepos"].alias("filepos"), F.concat(last["text"], s["cur"]).alias("text"))))
-        return (
-            F.when(s["cur"] == "", s["chunks"])
-            .when(n > 0, joined.cast("array<struct<filepos:bigint,text:string>>"))
-            .otherwise(F.array(F.struct(F.lit(0).cast("bigint").alias("filepos"), s["cur"].alias("text"))))
-        )
-
-    return F.aggregate(pieces, init, step, finish)
+    @F.pandas_udf("array<struct<filepos:bigint,text:string>>")
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else cut_lines(t, limit))
+
+    return cut(text)
 
 
 def chunk_table(taken: DataFrame, limit: int = CHUNK_BYTES) -> DataFrame:
@@ -133,6 +118,7 @@ def chunk_table(taken: DataFrame, limit: int = CHUNK_BYTES) -> DataFrame:
 
     The global numbering is a range-partitioned running count, not a single-task window.
     """
+    ship_package(taken.sparkSession)
     rows = taken.filter(F.col("text").isNotNull()).select("file_id", "path", F.explode(line_chunks(F.col("text"), limit)).alias("c"))
     rows = rows.select("file_id", "path", F.col("c.filepos").alias("filepos"), F.col("c.text").alias("text"))
     numbered = running_totals(rows, [], ["path", "filepos"], index_col="chunk_no")
@@ -150,64 +136,25 @@ def rag_chunk_files(spark: SparkSession, base: str, out_dir: str | None = None)
 # ------------------------------------------------------------------ recursive split
 
 
-def _merge_splits(splits: list[str], sep: str, size: int, overlap: int) -> list[str]:
-    docs: list[str] = []
-    current: list[str] = []
-    total = 0
-    for d in splits:
-        n = len(d)
-        if total + n + (len(sep) if current else 0) > size:
-            if current:
-                doc = sep.join(current).strip()
-                if doc:
-                    docs.append(doc)
-                while total > overlap or (total + n + (len(sep) if current else 0) > size and total > 0):
-                    total -= len(current[0]) + (len(sep) if len(current) > 1 else 0)
-                    current.pop(0)
-        current.append(d)
-        total += n + (len(sep) if len(current) > 1 else 0)
-    doc = sep.join(current).strip()
-    if doc:
-        docs.append(doc)
-    return docs
-
-
 def recursive_split(text: str, size: int = SPLIT_SIZE, overlap: int = SPLIT_OVERLAP, separators: tuple[str, ...] = SPLIT_SEPARATORS) -> list[str]:
-    """Split on the first separator present, recurse into pieces still too long, merge with overlap.
+    """Chunks of at most ``size`` characters, each repeating up to ``overlap`` characters of the one before.
 
-    A separator is kept at the start of the piece that follows it.
+    A chunk ends after the last separator within reach, the first kind in ``separators``
+    that occurs there.  The next one starts at the first word within the overlap, or
+    inside a word that fills it.  White space around a chunk is dropped.
     """
-    sep = separators[-1]
-    rest: tuple[str, ...] = ()
-    for i, s in enumerate(separators):
-        if s == "":
-            sep = s
+    chunks, start = [], 0
+    while start < len(text):
+        end = start + size
+        if end < len(text):
+            found = ((text.rfind(sep, start + overlap, end), sep) for sep in (*separators, ""))
+            end = next(at + len(sep) for at, sep in found if at >= 0)
+        chunks.append(text[start:end].strip())
+        if end >= len(text):
             break
-        if s in text:
-            sep, rest = s, separators[i + 1 :]
-            break
-    if sep:
-        parts = text.split(sep)
-        splits = [parts[0]] + [sep + p for p in parts[1:]]
-        splits = [s for s in splits if s]
-    else:
-        splits = list(text)
-    out: list[str] = []
-    good: list[str] = []
-    for s in splits:
-        if len(s) < size:
-            good.append(s)
-            continue
-        if good:
-            out.extend(_merge_splits(good, "", size, overlap))
-            good = []
-        if rest:
-            out.extend(recursive_split(s, size, overlap, rest))
-        else:
-            out.append(s)
-    if good:
-        out.extend(_merge_splits(good, "", size, overlap))
-    return out
+        word = WORD_START.search(text, end - overlap, end)
+        start = word.start() if word else end - overlap
+    return [chunk for chunk in chunks if chunk]
 
 
 def recursive_chunks(text: Column, size: int = SPLIT_SIZE, overlap: int = SPLIT_OVERLAP) -> Column:
@@ -222,6 +169,7 @@ def recursive_chunks(text: Column, size: int = SPLIT_SIZE, overlap: int = SPLIT_
 
 def rag_recursive_split(spark: SparkSession, base: str) -> DataFrame:
     """Every document split into chunks of at most 500 characters with 100 characters overlap."""
+    ship_package(spark)
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     parts = docs.select("doc_id", F.posexplode(recursive_chunks(F.col("text"))).alias("chunk_idx", "chunk"))
     return parts.select("doc_id", F.col("chunk_idx").cast("int"), "chunk", F.length("chunk").alias("n_chars"))
@@ -230,23 +178,16 @@ def rag_recursive_split(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ vectors
 
 
-def normalised(vec: Column) -> Column:
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.when(vec.isNull(), F.lit(None)).when(norm > 0, F.transform(vec, lambda x: x.cast("double") / norm)).otherwise(
-        F.transform(vec, lambda x: F.lit(0.0).cast("double"))
-    )
-
-
 def maxabs_scaled(vec: Column, target: float = MAXABS_TARGET) -> Column:
-    m = F.array_max(F.transform(vec, lambda x: F.abs(x.cast("double"))))
-    return F.when(vec.isNull(), F.lit(None)).when(m > 0, F.transform(vec, lambda x: x.cast("double") / m * target)).otherwise(
-        F.transform(vec, lambda x: F.lit(0.0).cast("double"))
-    )
+    """The vector scaled so that its largest absolute value is ``target``; zeros stay zeros."""
+    largest = F.array_max(F.transform(vec, lambda x: F.abs(x.cast("double"))))
+    scaled = let(largest, lambda m: F.transform(vec, lambda x: F.when(m > 0, x.cast("double") / m * target).otherwise(F.lit(0.0))))
+    return F.when(vec.isNotNull(), scaled)
 
 
 def vector_normalize(spark: SparkSession, base: str) -> DataFrame:
     e = read_table(spark, base, "embeddings")
-    return e.select("vec_id", normalised(F.col("embedding")).alias("v"), maxabs_scaled(F.col("embedding")).alias("v_maxabs"))
+    return e.select("vec_id", normalize("embedding", 2).alias("v"), maxabs_scaled(F.col("embedding")).alias("v_maxabs"))
 
 
 HITS_SCHEMA = "query_id long, doc_id long, similarity double"

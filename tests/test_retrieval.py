@@ -65,6 +65,18 @@ def test_recursive_split_bounds_and_coverage():
     assert words == set(w for p in parts for w in p.split())
     assert retrieval.recursive_split("", 500, 100) == []
     assert retrieval.recursive_split("short text", 500, 100) == ["short text"]
+    for before, after in zip(parts, parts[1:]):
+        shared = max(n for n in range(101) if before.endswith(after[:n]))
+        assert shared > 80  # whole words of up to seven characters fill the overlap
+
+
+def test_recursive_split_prefers_paragraphs_then_lines_then_words():
+    # made up for the test: each text has one boundary of the kind that should win
+    assert retrieval.recursive_split("aa bb\n\ncc dd ee ff", 12, 2)[0] == "aa bb"
+    assert retrieval.recursive_split("aa bb\ncc dd ee ff", 12, 2)[0] == "aa bb"
+    assert retrieval.recursive_split("aa bb cc dd ee ff", 12, 2) == ["aa bb cc dd", "d ee ff"]
+    assert retrieval.recursive_split("abcdefghij", 4, 1) == ["abcd", "defg", "ghij"]
+    assert retrieval.recursive_split(" \n " * 400) == []
 
 
 def test_recursive_split_runs_over_documents(spark):
