@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -39,34 +40,89 @@ def test_word_scores_equal_plain_counts(spark, sf0001, monkeypatch):
     assert all(r.train_tokens == 0 and r.n_known == 0 for r in untaught)
 
 
-def mixture(history: list[tuple[tuple[int, ...], int]], path: tuple[int, ...]) -> float:
-    """ln of the weighted probability of the bits seen below a context, straight from the definition."""
-    bits = [b for context, b in history if context[: len(path)] == path]
+def own_estimate(bits: list[int]) -> float:
     ones, zeros = sum(bits), len(bits) - sum(bits)
-    own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(len(bits) + 1)
-    if len(path) == lm.DEPTH:
+    return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(len(bits) + 1)
+
+
+def mixture(history: list[tuple[tuple[int, ...], int]], path: tuple[int, ...], depth: int) -> float:
+    """ln of the weighted probability of the bits seen below a context, straight from the definition."""
+    own = own_estimate([b for context, b in history if context[: len(path)] == path])
+    if len(path) == depth:
         return own
-    below = sum(mixture(history, (*path, c)) for c in {context[len(path)] for context, _ in history if context[: len(path)] == path})
+    below = sum(mixture(history, (*path, c), depth) for c in {context[len(path)] for context, _ in history if context[: len(path)] == path})
     return np.logaddexp(own, below) - math.log(2)
 
 
-def test_tree_equals_its_definition():
-    text = "abracadabra, alakazam"
+def codes_of(text: str, long: bool) -> list[int]:
+    return [c for flat, offsets in text_slices(pa.array([text])) for c in lm.coded(flat, offsets, long)[0].tolist()]
+
+
+def contexts_of(text: str) -> list[tuple[tuple[int, ...], int]]:
+    """Each byte with the bytes before it, the latest first."""
     data = [lm.END] * lm.DEPTH + list(text.encode()) + [lm.END]
-    seen = [(tuple(b & 31 for b in data[i - 1 : i - 1 - lm.DEPTH if i > lm.DEPTH else None : -1]), data[i]) for i in range(lm.DEPTH, len(data))]
+    return [(tuple(data[i - back] for back in range(1, lm.DEPTH + 1)), data[i]) for i in range(lm.DEPTH, len(data))]
+
+
+def bits_at(seen, byte: int, level: int):
+    return [(c, (b >> (7 - level)) & 1) for c, b in seen if b >> (8 - level) == byte >> (8 - level)]
+
+
+def short_table(text: str) -> np.ndarray:
     counts = np.zeros(lm.CONTEXTS * 256, dtype=np.int64)
-    for flat, offsets in text_slices(pa.array([text])):
-        codes, _ = lm.coded(flat, offsets)
-        np.add.at(counts, codes, 1)
-        assert [(c >> 18, (c >> 13) & 31, (c >> 8) & 31, c & 255) for c in codes.tolist()] == [(*context, byte) for context, byte in seen]
-    table = lm.context_tree(counts)
+    np.add.at(counts, codes_of(text, long=False), 1)
+    return lm.context_tree(counts)
+
+
+def test_short_contexts_equal_their_definition():
+    text = "abracadabra, alakazam"
+    seen = [(tuple(b & 31 for b in context[: lm.TOP_DEPTH]), byte) for context, byte in contexts_of(text)]
+    assert [((c >> 18, (c >> 13) & 31, (c >> 8) & 31), c & 255) for c in codes_of(text, long=False)] == seen
+    table = short_table(text)
     assert np.allclose((10.0 ** table.astype(np.float64)).sum(axis=1), 1, atol=1e-5)
     for context in (seen[4][0], seen[-1][0], (1, 2, 30)):
         row = table[(context[0] << 10) | (context[1] << 5) | context[2]]
         for byte in (ord("a"), ord("z"), lm.END):
             total = 0.0
             for level in range(8):
-                prefix, bit = byte >> (8 - level), (byte >> (7 - level)) & 1
-                history = [(c, (b >> (7 - level)) & 1) for c, b in seen if b >> (8 - level) == prefix]
-                total += mixture([*history, (context, bit)], ()) - mixture(history, ())
+                history, bit = bits_at(seen, byte, level), (byte >> (7 - level)) & 1
+                total += mixture([*history, (context, bit)], (), lm.TOP_DEPTH) - mixture(history, (), lm.TOP_DEPTH)
             assert abs(total / math.log(10) - row[byte]) < 1e-4
+
+
+def below(history, path, context, bit: int, top: float) -> float:
+    """Probability of a bit in a long context: a node's own estimate (for a root what the table says) and its child's, by weight."""
+    here = [b for c, b in history if c[: len(path)] == path]
+    own = top if len(path) == lm.TOP_DEPTH else (here.count(bit) + 0.5) / (len(here) + 1)
+    if len(path) == lm.DEPTH:
+        return own
+    weight = math.exp(own_estimate(here) - math.log(2) - mixture(history, path, lm.DEPTH))
+    return weight * own + (1 - weight) * below(history, context[: len(path) + 1], context, bit, top)
+
+
+def test_long_contexts_equal_their_definition():
+    text, other = "abracadabra, alakazam, abracadabra! ", "a cadabra abrac"
+    table = short_table(text)
+    codes = np.array(codes_of(text, long=True) + codes_of(other, long=True))
+    trained = np.repeat([1, 0], [len(text) + 1, len(other) + 1])
+    distinct, index = np.unique(codes, return_inverse=True)
+    scores = lm.subtrees(distinct, np.bincount(index, weights=trained), table)[index]
+    seen = contexts_of(text)
+    for (context, byte), score in zip(seen + contexts_of(other), scores):
+        # a long context starts from the classes of the last three bytes; the next step tells the bytes themselves
+        classes = [b & 31 for b in context[: lm.TOP_DEPTH]]
+        row = 10.0 ** table[(classes[0] << 10) | (classes[1] << 5) | classes[2]].astype(np.float64)
+        total = 0.0
+        for level in range(8):
+            bit, low, half = (byte >> (7 - level)) & 1, byte >> (8 - level) << (8 - level), 128 >> level
+            top = row[low + half * bit : low + half * (bit + 1)].sum() / row[low : low + 2 * half].sum()
+            tree = lambda c: (*(b & 31 for b in c[: lm.TOP_DEPTH]), c[: lm.TOP_DEPTH + 1], *c[lm.TOP_DEPTH + 1 : -1], c[-1] & 127)
+            history = [(tree(c), b) for c, b in bits_at(seen, byte, level)]
+            total += math.log10(below(history, tree(context)[: lm.TOP_DEPTH], tree(context), bit, top))
+        assert abs(total - score) < 1e-4
+
+
+def test_score_beats_word_frequencies_on_unseen_texts(spark, sf001):
+    docs = spark.read.parquet(f"{os.path.dirname(sf001)}/sf0.1/documents.parquet")
+    scored = lm.score_documents(docs, F.col("doc_id") % 7 != 2).where("doc_id % 7 = 2").agg(F.sum("score"), F.sum("base_score")).first()
+    assert scored[0] > scored[1]
