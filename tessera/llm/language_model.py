@@ -307,9 +307,12 @@ def score_documents(docs: DataFrame, training: Column, text: str = "text") -> Da
         for kind, dtype in ((WORDS, "<i8"), (BYTES, "<f2")):
             own = answered[answered["kind"] == kind]
             told = np.concatenate([unsqueeze(t, n, dtype) for t, n in zip(own["told"], own["n"])])
-            distinct, sums = distinct_keys(row, kind)[0], []
+            slices, sums = [], []
             for found, bounds in block_keys(row, kind):
                 few, index = np.unique(found, return_inverse=True)
+                slices.append((few, index.astype(np.uint32), bounds))
+            distinct = np.unique(np.concatenate([few for few, _, _ in slices]))
+            for few, index, bounds in slices:
                 values = told[np.searchsorted(distinct, few)].astype(np.float64)[index]
                 add = lambda x: np.add.reduceat(x, bounds[:-1])
                 sums.append((np.diff(bounds), add((values > 0).astype(np.int64)), add(np.log10(values + 1))) if kind == WORDS else (add(values),))
