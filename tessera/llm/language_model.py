@@ -311,7 +311,8 @@ def score_documents(docs: DataFrame, training: Column, text: str = "text") -> Da
             for found, bounds in block_keys(row, kind):
                 few, index = np.unique(found, return_inverse=True)
                 slices.append((few, index.astype(np.uint32), bounds))
-            distinct = np.unique(np.concatenate([few for few, _, _ in slices]))
+            distinct = np.sort(np.concatenate([few for few, _, _ in slices]))  # sorting beats np.unique's hash table here
+            distinct = distinct[np.concatenate([[True], distinct[1:] != distinct[:-1]])]
             for few, index, bounds in slices:
                 values = told[np.searchsorted(distinct, few)].astype(np.float64)[index]
                 add = lambda x: np.add.reduceat(x, bounds[:-1])
