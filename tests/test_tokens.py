@@ -14,10 +14,10 @@ from tests.oracle import duck
 
 def pieces_of(con):
     rows = con.sql("SELECT token_id, piece, kind FROM vocab_tokens ORDER BY token_id DESC").fetchall()
-    return {p: i for i, p, k in rows if k == "normal"}, next(i for i, _, k in rows if k == "unknown")
+    return {p: i for i, p, k in rows if k == "normal"}, next(i for i, _, k in rows if k == "unknown"), {p: i for i, p, k in rows if k == "byte"}
 
 
-def encode(text: str, pieces: dict[str, int], unknown: int) -> list[int]:
+def encode(text: str, pieces: dict[str, int], byte_pieces: dict[str, int]) -> list[int]:
     text = "".join(c for c in unicodedata.normalize("NFD", text) if c.isspace() or (unicodedata.category(c)[0] not in "CM" and c != "�"))
     ids = []
     for word in re.findall(r"[!-/:-@\[-`{-~]|[一-鿿]|[^\s!-/:-@\[-`{-~一-鿿]+", text):
@@ -27,8 +27,9 @@ def encode(text: str, pieces: dict[str, int], unknown: int) -> list[int]:
             while rest:
                 fits = [p for p in pieces if rest.startswith(p)] if len(rest) < 3 else [rest[:n] for n in range(1, len(rest) + 1) if rest[:n] in pieces]
                 if not fits:
-                    found = [unknown]
-                    break
+                    found += [byte_pieces[f"<0x{b:02X}>"] for b in rest[0].encode()]
+                    rest = rest[1:]
+                    continue
                 best = max(fits, key=len)
                 found.append(pieces[best])
                 rest = rest[len(best) :]
@@ -40,12 +41,12 @@ def encode(text: str, pieces: dict[str, int], unknown: int) -> list[int]:
 def test_pieces_match_brute_force(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     con = duck(base)
-    pieces, unknown = pieces_of(con)
+    pieces, unknown, byte_pieces = pieces_of(con)
     got = {r.file_id: r for r in tokens.wordpiece_tokenize(spark, base).collect()}
     bodies = con.sql("SELECT file_id, body FROM source_files WHERE body IS NOT NULL").fetchall()
     assert set(got) == {i for i, _ in bodies}
     for file_id, body in bodies[:40]:
-        want = encode(body, pieces, unknown)
+        want = encode(body, pieces, byte_pieces)
         assert got[file_id].token_ids == want
         assert got[file_id].n_unknown == want.count(unknown)
 
@@ -59,13 +60,25 @@ def test_no_word_is_lost_to_a_large_vocabulary():
     assert tokens.WordPieces(pieces, 10_000).encode("w9999 W5000 other") == [9999, 5000, 10_000]
 
 
+def test_a_character_without_a_piece_becomes_its_bytes():
+    byte_ids = {b: 100 + b for b in range(256)}
+    words = tokens.WordPieces({"▁": 1, "▁gro": 2, "e": 3}, 0, byte_ids)
+    assert words.encode("große") == [2, 100 + 0xC3, 100 + 0x9F, 3]
+    assert tokens.WordPieces({"▁gro": 2, "e": 3}, 0).encode("große") == [0]
+
+
+def test_no_corpus_word_is_unknown(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert tokens.corpus_tokenize(spark, base).where("n_unknown > 0").count() == 0
+
+
 def test_audit_lists_only_texts_that_change(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     con = duck(base)
-    pieces, unknown = pieces_of(con)
-    names = {i: p for p, i in pieces.items()} | {unknown: "▁<unk>"}
+    pieces, unknown, byte_pieces = pieces_of(con)
+    names = {i: p.encode() for p, i in pieces.items()} | {i: bytes.fromhex(p[3:5]) for p, i in byte_pieces.items()} | {unknown: "▁<unk>".encode()}
     flagged = {r.doc_id for r in tokens.detokenize_roundtrip_audit(spark, base).collect()}
     coded = {r.doc_id: r.token_ids for r in tokens.corpus_tokenize(spark, base).collect()}
     for doc_id, text in con.sql("SELECT doc_id, text FROM documents").fetchall():
-        back = "".join(names[i] for i in coded[doc_id]).replace("▁", " ").strip()
+        back = b"".join(names[i] for i in coded[doc_id]).decode().replace("▁", " ").strip()
         assert (doc_id in flagged) == (back != (text or ""))
