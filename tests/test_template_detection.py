@@ -1,0 +1,13 @@
+"""Template families named from the texts of all chat templates."""
+
+from __future__ import annotations
+
+from tessera.operators.chat import TEMPLATE_NAMES
+from tessera.plans import chat
+
+
+def test_every_template_text_is_named(spark):
+    found = {r.template: r.detected for r in chat.chat_template_detect(spark, "").collect()}
+    # the rule for <|user|> with <|assistant|> comes before the one for <|endoftext|>
+    assert found == {name: name for name in TEMPLATE_NAMES} | {"zephyr": "glmedge"}
+    assert len(found) == 33
