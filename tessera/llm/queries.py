@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, decontamination, language_model, ngram_join, quality, secrets, token_counts, url_rules
+from tessera.llm import byte_bpe, decontamination, language_model, lexical_search, ngram_join, quality, secrets, token_counts, url_rules
 
 URL_RULES = (
     url_rules.listed_rule("allow", "org", "/"),
@@ -93,3 +93,35 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = language_model.score_documents(docs, ~held_out())
     return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by the words they share."""
+    index, n_docs = lexical_search.build_index(table(spark, folder, "documents"))
+    return lexical_search.search(index, n_docs, table(spark, folder, "benchmark"))
+
+
+BENCHMARK_SEARCH_SQL = """
+WITH words AS (
+    SELECT row, doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+')) AS term
+    FROM (SELECT row_number() OVER () AS row, doc_id, text FROM documents)
+), asked AS (
+    SELECT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+')) AS term
+    FROM (SELECT DISTINCT item_id, text FROM benchmark)
+), size AS (
+    SELECT count(DISTINCT row) AS n, count(*) AS total FROM words
+), lengths AS (
+    SELECT row, 25 + (75 * count(*) * any_value(n)) // any_value(total) AS m FROM words, size GROUP BY row
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(n) + 2) / (2 * count(DISTINCT row) + 1)))::BIGINT AS w FROM words, size GROUP BY term
+), counts AS (
+    SELECT row, doc_id, term, count(*) AS tf FROM words GROUP BY ALL
+), scored AS (
+    SELECT item_id, row, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (row)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST)::INT AS rank, doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 10
+"""
