@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def pack_shard(shard: int, hashes: list[np.ndarray], lengths: np.ndarray, ids: p
 
     Documents are numbered by ascending id, so that the lower number wins a tie.
     """
-    order = pa.compute.sort_indices(ids).to_numpy()
+    order = pc.sort_indices(ids).to_numpy()
     number = np.empty(len(order), dtype=np.int32)
     number[order] = np.arange(len(order), dtype=np.int32)
     norms = 25 + 75 * lengths[order] * size[0] // max(size[1], 1)
