@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, decontamination, language_model, lexical_search, ngram_join, quality, secrets, token_counts, url_rules
+from tessera.llm import byte_bpe, decontamination, language_model, lexical_search, ngram_join, quality, secrets, token_counts, url_rules, warc
 
 URL_RULES = (
     url_rules.listed_rule("allow", "org", "/"),
@@ -101,6 +101,13 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     return lexical_search.search(index, n_docs, table(spark, folder, "benchmark"))
 
 
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, as their records say when read back."""
+    archives = warc.write_archives(table(spark, folder, "pages"))
+    records = warc.read_archives(spark, archives, payloads=False)
+    return records.select(F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("bigint"))
+
+
 BENCHMARK_SEARCH_SQL = """
 WITH words AS (
     SELECT row, doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+')) AS term
