@@ -3,8 +3,8 @@
 The rows of each group are the leaves of a tree, and the groups' roots are the leaves
 of an upper tree.  Every FAN_OUT neighbours are hashed together, level by level.  The
 manifest stores one row for each such run of neighbours, linked to the run that its
-own hash stands in.  A check climbs these links with a recursive query: at every step
-it adds the neighbours' hashes to the row's proof and hashes them with what the row
+own hash stands in.  A check climbs these links with a recursive query: on the way it
+adds the neighbours' hashes to the row's proof and hashes them with what the row
 gives now, so the end tells whether the row is still the one in the manifest.
 """
 
@@ -25,16 +25,25 @@ RECURSION_SETTINGS = {"spark.sql.cteRecursionRowLimit": "-1", "spark.sql.cteRecu
 NODE = "base bigint, size bigint, place bigint, digest binary, up bigint, up_slot int"
 RUN = f"own bigint, digests binary, {NODE}, run bigint, slot int"
 
-CLIMB = f"""
+#: A stored stretch of the way up covers 2 ** DOUBLINGS runs, so that a climb takes few steps and keeps few rows between them.
+DOUBLINGS = 2
+
+CLIMB = """
 WITH RECURSIVE climb (leaf, run, slot, siblings, top, folded) AS (
-    SELECT leaf, run, slot, X'', digest, given FROM {{leaves}}
+    SELECT leaf, run, slot, X'', digest, given FROM {leaves}
     UNION ALL
-    SELECT
-        c.leaf, r.run, r.slot,
-        concat(c.siblings, substring(r.digests, 1, 32 * c.slot), substring(r.digests, 32 * c.slot + 33)),
-        if(shiftright(r.own, {LEVEL_BIT}) <= {UPPER}, r.digest, c.top),
-        unhex(sha2(lower(hex(concat(substring(r.digests, 1, 32 * c.slot), c.folded, substring(r.digests, 32 * c.slot + 33)))), 256))
-    FROM climb c JOIN {{runs}} r ON c.run = r.own
+    SELECT leaf, next, way.slot, way.siblings, top, way.folded FROM (
+        SELECT c.leaf, s.next, coalesce(s.top, c.top) AS top, aggregate(
+            s.runs,
+            named_struct('slot', c.slot, 'siblings', c.siblings, 'folded', c.folded),
+            (a, r) -> named_struct(
+                'slot', r.slot,
+                'siblings', concat(a.siblings, substring(r.digests, 1, 32 * a.slot), substring(r.digests, 32 * a.slot + 33)),
+                'folded', unhex(sha2(lower(hex(concat(substring(r.digests, 1, 32 * a.slot), a.folded, substring(r.digests, 32 * a.slot + 33)))), 256))
+            )
+        ) AS way
+        FROM climb c JOIN {stretches} s ON c.run = s.own
+    )
 )
 SELECT leaf, sha2(lower(hex(siblings)), 256) AS proof_sha256, lower(hex(top)) AS subroot, lower(hex(folded)) AS folded_root
 FROM climb WHERE run IS NULL
@@ -122,6 +131,7 @@ def build_manifest(rows: DataFrame, group: str, key: str, leaf: str) -> Manifest
         number = (F.col("up") - F.lit((UPPER + 1) << LEVEL_BIT)) * FAN_OUT + F.col("up_slot")
         grow(linked(tops.select(number.alias("place"), "digest").withColumns(top), UPPER), folder, UPPER, n_groups)
         tops = stored_runs(spark, folder).where("run is null")
+    write_stretches(spark, folder)
     root = tops.select(F.lower(F.hex("digest"))).first()
     return Manifest(folder, root and root[0])
 
@@ -130,6 +140,18 @@ def stored_runs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RUN).parquet(f"{folder}/runs")
 
 
+def write_stretches(spark: SparkSession, folder: str) -> None:
+    """For every run, the next ones on the way up in one row, with the top of the group's tree if they hold it."""
+    top = F.when(F.shiftright("own", LEVEL_BIT) <= UPPER, F.col("digest"))
+    stretches = stored_runs(spark, folder).select("own", F.array(F.struct("digests", "slot")).alias("runs"), top.alias("top"), F.col("run").alias("next"))
+    for number in range(DOUBLINGS):
+        above = stretches.select(F.col("own").alias("next"), F.col("runs").alias("more"), F.col("top").alias("higher"), F.col("next").alias("after"))
+        joined = stretches.join(above, "next", "left")
+        runs = F.concat("runs", F.coalesce("more", F.array().cast("array<struct<digests: binary, slot: int>>")))
+        joined.select("own", runs.alias("runs"), F.coalesce("higher", "top").alias("top"), F.col("after").alias("next")).write.parquet(f"{folder}/stretches-{number}")
+        stretches = spark.read.parquet(f"{folder}/stretches-{number}")
+
+
 def check_rows(spark: SparkSession, manifest: Manifest, given: Column) -> DataFrame:
     """Whether each row of the manifest still has the hash that leads to the root.
 
@@ -143,7 +165,8 @@ def check_rows(spark: SparkSession, manifest: Manifest, given: Column) -> DataFr
         session.conf.set(name, value)
     leaves = session.read.parquet(f"{manifest.folder}/leaves").select("leaf", "run", "slot", "digest", given.alias("given"))
     out = new_folder(spark, "manifest-check")
-    session.sql(CLIMB, leaves=leaves, runs=stored_runs(session, manifest.folder).select("own", "digests", "digest", "run", "slot")).write.parquet(out)
+    stretches = session.read.parquet(f"{manifest.folder}/stretches-{DOUBLINGS - 1}")
+    session.sql(CLIMB, leaves=leaves, stretches=stretches).write.parquet(out)
     rows = spark.read.parquet(f"{manifest.folder}/leaves").select("leaf", "row", F.lower(F.hex("digest")).alias("digest"))
     checked = rows.join(spark.read.parquet(out), "leaf").withColumn("root", F.lit(manifest.root))
     return checked.select("row", F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
