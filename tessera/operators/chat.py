@@ -1,60 +1,85 @@
-"""Chat structures: role mapping, message arrays, named prompt templates and template detection."""
+"""Chat structures: role mapping, message arrays, named prompt formats and template detection."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import map_role, strip_ws
 
-# Stateless chat templates: per role (prefix, suffix, trim content); '*' is any
-# other role and '{role}' / '{Role}' stand for the role name (capitalised).
-# 'gen' opens the assistant turn, 'head' starts the prompt.
-STATELESS_TEMPLATES: dict[str, dict] = {
-    "chatml": {"*": ("<|im_start|>{role}\n", "<|im_end|>\n", False), "gen": "<|im_start|>assistant\n"},
-    "mistral-v7": {
-        "system": ("[SYSTEM_PROMPT] ", "[/SYSTEM_PROMPT]", False),
-        "user": ("[INST] ", "[/INST]", False),
-        "*": (" ", "</s>", False),
-        "gen": "",
-    },
-    "phi3": {"*": ("<|{role}|>\n", "<|end|>\n", False), "gen": "<|assistant|>\n"},
-    "phi4": {"*": ("<|im_start|>{role}<|im_sep|>", "<|im_end|>", False), "gen": "<|im_start|>assistant<|im_sep|>"},
-    "falcon3": {"*": ("<|{role}|>\n", "\n", False), "gen": "<|assistant|>\n"},
-    "zephyr": {"*": ("<|{role}|>\n", "<|endoftext|>\n", False), "gen": "<|assistant|>\n"},
-    "openchat": {"system": ("", "<|end_of_turn|>", False), "*": ("GPT4 Correct {Role}: ", "<|end_of_turn|>", False), "gen": "GPT4 Correct Assistant:"},
-    "vicuna": {"system": ("", "\n\n", False), "user": ("USER: ", "\n", False), "assistant": ("ASSISTANT: ", "</s>\n", False), "*": None, "gen": "ASSISTANT:"},
-    "vicuna-orca": {"system": ("SYSTEM: ", "\n", False), "user": ("USER: ", "\n", False), "assistant": ("ASSISTANT: ", "</s>\n", False), "*": None, "gen": "ASSISTANT:"},
-    "deepseek": {"system": ("", "", False), "user": ("### Instruction:\n", "\n", False), "assistant": ("### Response:\n", "\n<|EOT|>\n", False), "*": None, "gen": "### Response:\n"},
-    "command-r": {
-        "system": ("<|START_OF_TURN_TOKEN|><|SYSTEM_TOKEN|>", "<|END_OF_TURN_TOKEN|>", True),
-        "user": ("<|START_OF_TURN_TOKEN|><|USER_TOKEN|>", "<|END_OF_TURN_TOKEN|>", True),
-        "assistant": ("<|START_OF_TURN_TOKEN|><|CHATBOT_TOKEN|>", "<|END_OF_TURN_TOKEN|>", True),
-        "*": None,
-        "gen": "<|START_OF_TURN_TOKEN|><|CHATBOT_TOKEN|>",
-    },
-    "llama3": {"*": ("<|start_header_id|>{role}<|end_header_id|>\n\n", "<|eot_id|>", True), "gen": "<|start_header_id|>assistant<|end_header_id|>\n\n"},
-    "chatglm3": {"head": "[gMASK]sop", "*": ("<|{role}|>\n ", "", False), "gen": "<|assistant|>"},
-    "chatglm4": {"head": "[gMASK]<sop>", "*": ("<|{role}|>\n", "", False), "gen": "<|assistant|>"},
-    "glmedge": {"*": ("<|{role}|>\n", "", False), "gen": "<|assistant|>"},
-    "minicpm": {"user": ("<用户>", "<AI>", True), "*": ("", "", True), "gen": ""},
-    "deepseek2": {"system": ("", "\n\n", False), "user": ("User: ", "\n\n", False), "assistant": ("Assistant: ", "<｜end▁of▁sentence｜>", False), "*": None, "gen": "Assistant:"},
-    "deepseek3": {"system": ("", "\n\n", False), "user": ("<｜User｜>", "", False), "assistant": ("<｜Assistant｜>", "<｜end▁of▁sentence｜>", False), "*": None, "gen": "<｜Assistant｜>"},
-    "exaone3": {
-        "system": ("[|system|]", "[|endofturn|]\n", True),
-        "user": ("[|user|]", "\n", True),
-        "assistant": ("[|assistant|]", "[|endofturn|]\n", True),
-        "*": None,
-        "gen": "[|assistant|]",
-    },
-    "rwkv-world": {"user": ("User: ", "\n\nAssistant:", False), "*": ("", "\n\n", False), "gen": ""},
-    "granite": {"*": ("<|start_of_role|>{role}<|end_of_role|>", "<|end_of_text|>\n", False), "gen": "<|start_of_role|>assistant<|end_of_role|>\n"},
-    "megrez": {"*": ("<|role_start|>{role}<|role_end|>", "<|turn_end|>", False), "gen": "<|role_start|>assistant<|role_end|>"},
-}
-
-STATEFUL_TEMPLATES = ("llama2", "llama2-sys", "llama2-sys-bos", "llama2-sys-strip", "mistral-v1", "mistral-v3", "mistral-v3-tekken", "gemma", "orion", "monarch", "gigachat")
 
-TEMPLATE_NAMES = tuple(STATELESS_TEMPLATES) + STATEFUL_TEMPLATES
+class ChatFormat(NamedTuple):
+    """How a family of models wants a conversation written.
+
+    `forms` gives for each role the text before and after a message, with `True` as third
+    value if the message is trimmed; `*` is any other role, and a role without a form is
+    left out.  `{role}` stands for the role's name, `{Role}` for the same with a capital.
+    """
+
+    forms: dict[str, tuple]
+    answer: str = ""  # opens the assistant's next message
+    start: str = ""  # starts the prompt
+    first: str = ""  # before the first message
+    turn: str = ""  # before a message that follows an answer
+    between: str = ""  # before every message but the first
+    system_into: str | None = None  # the role whose next message takes in the system message; `*` for all but the assistant
+    system_anywhere: bool = True  # whether a system message counts if it isn't the first one
+
+
+def _instruct(opening: str, closing: str, answer: str = "", trim: bool = False) -> ChatFormat:
+    """Turns of instructions, each opened once and closed by the user's message."""
+    return ChatFormat({"system": ("", "\n\n"), "user": ("", closing), "*": (answer, "</s>", trim)}, first=opening, turn=opening)
+
+
+def _instruct_system(before: str, after: str, trim: bool = False, turn: str = "[INST] ") -> ChatFormat:
+    """Turns of instructions whose system message has marks of its own."""
+    return ChatFormat({"system": (before, after, trim), "user": ("", " [/INST]", trim), "*": ("", "</s>", trim)}, start="[INST] ", turn=turn)
+
+
+SYS = ("<<SYS>>\n", "\n<</SYS>>\n\n")
+
+#: The marks of each named format.
+CHAT_FORMATS: dict[str, ChatFormat] = {
+    "chatml": ChatFormat({"*": ("<|im_start|>{role}\n", "<|im_end|>\n")}, answer="<|im_start|>assistant\n"),
+    "mistral-v7": ChatFormat({"system": ("[SYSTEM_PROMPT] ", "[/SYSTEM_PROMPT]"), "user": ("[INST] ", "[/INST]"), "*": (" ", "</s>")}),
+    "phi3": ChatFormat({"*": ("<|{role}|>\n", "<|end|>\n")}, answer="<|assistant|>\n"),
+    "phi4": ChatFormat({"*": ("<|im_start|>{role}<|im_sep|>", "<|im_end|>")}, answer="<|im_start|>assistant<|im_sep|>"),
+    "falcon3": ChatFormat({"*": ("<|{role}|>\n", "\n")}, answer="<|assistant|>\n"),
+    "zephyr": ChatFormat({"*": ("<|{role}|>\n", "<|endoftext|>\n")}, answer="<|assistant|>\n"),
+    "openchat": ChatFormat({"system": ("", "<|end_of_turn|>"), "*": ("GPT4 Correct {Role}: ", "<|end_of_turn|>")}, answer="GPT4 Correct Assistant:"),
+    "vicuna": ChatFormat({"system": ("", "\n\n"), "user": ("USER: ", "\n"), "assistant": ("ASSISTANT: ", "</s>\n")}, answer="ASSISTANT:"),
+    "vicuna-orca": ChatFormat({"system": ("SYSTEM: ", "\n"), "user": ("USER: ", "\n"), "assistant": ("ASSISTANT: ", "</s>\n")}, answer="ASSISTANT:"),
+    "deepseek": ChatFormat({"system": ("", ""), "user": ("### Instruction:\n", "\n"), "assistant": ("### Response:\n", "\n<|EOT|>\n")}, answer="### Response:\n"),
+    "command-r": ChatFormat({"system": ("<|START_OF_TURN_TOKEN|><|SYSTEM_TOKEN|>", "<|END_OF_TURN_TOKEN|>", True), "user": ("<|START_OF_TURN_TOKEN|><|USER_TOKEN|>", "<|END_OF_TURN_TOKEN|>", True), "assistant": ("<|START_OF_TURN_TOKEN|><|CHATBOT_TOKEN|>", "<|END_OF_TURN_TOKEN|>", True)}, answer="<|START_OF_TURN_TOKEN|><|CHATBOT_TOKEN|>"),
+    "llama3": ChatFormat({"*": ("<|start_header_id|>{role}<|end_header_id|>\n\n", "<|eot_id|>", True)}, answer="<|start_header_id|>assistant<|end_header_id|>\n\n"),
+    "chatglm3": ChatFormat({"*": ("<|{role}|>\n ", "")}, answer="<|assistant|>", start="[gMASK]sop"),
+    "chatglm4": ChatFormat({"*": ("<|{role}|>\n", "")}, answer="<|assistant|>", start="[gMASK]<sop>"),
+    "glmedge": ChatFormat({"*": ("<|{role}|>\n", "")}, answer="<|assistant|>"),
+    "minicpm": ChatFormat({"user": ("<用户>", "<AI>", True), "*": ("", "", True)}),
+    "deepseek2": ChatFormat({"system": ("", "\n\n"), "user": ("User: ", "\n\n"), "assistant": ("Assistant: ", "<｜end▁of▁sentence｜>")}, answer="Assistant:"),
+    "deepseek3": ChatFormat({"system": ("", "\n\n"), "user": ("<｜User｜>", ""), "assistant": ("<｜Assistant｜>", "<｜end▁of▁sentence｜>")}, answer="<｜Assistant｜>"),
+    "exaone3": ChatFormat({"system": ("[|system|]", "[|endofturn|]\n", True), "user": ("[|user|]", "\n", True), "assistant": ("[|assistant|]", "[|endofturn|]\n", True)}, answer="[|assistant|]"),
+    "rwkv-world": ChatFormat({"user": ("User: ", "\n\nAssistant:"), "*": ("", "\n\n")}),
+    "granite": ChatFormat({"*": ("<|start_of_role|>{role}<|end_of_role|>", "<|end_of_text|>\n")}, answer="<|start_of_role|>assistant<|end_of_role|>\n"),
+    "megrez": ChatFormat({"*": ("<|role_start|>{role}<|role_end|>", "<|turn_end|>")}, answer="<|role_start|>assistant<|role_end|>"),
+    "llama2": _instruct_system("", "\n"),
+    "llama2-sys": _instruct_system(*SYS),
+    "llama2-sys-bos": _instruct_system(*SYS, turn="<s>[INST] "),
+    "llama2-sys-strip": _instruct_system(*SYS, trim=True),
+    "mistral-v1": _instruct(" [INST] ", " [/INST]", " "),
+    "mistral-v3": _instruct("[INST] ", "[/INST]", " ", trim=True),
+    "mistral-v3-tekken": _instruct("[INST]", "[/INST]"),
+    "gemma": ChatFormat({"assistant": ("<start_of_turn>model\n", "<end_of_turn>\n", True), "*": ("<start_of_turn>{role}\n", "<end_of_turn>\n", True)}, answer="<start_of_turn>model\n", system_into="*"),
+    "orion": ChatFormat({"user": ("Human: ", "\n\nAssistant: </s>"), "*": ("", "</s>")}, system_into="user"),
+    "monarch": ChatFormat({"*": ("{role}\n", "</s>\n")}, answer="<s>assistant\n", between="<s>"),
+    "gigachat": ChatFormat(
+        {"system": ("", "<|message_sep|>"), "user": ("user<|role_sep|>", "<|message_sep|>available functions<|role_sep|>[]<|message_sep|>"), "assistant": ("assistant<|role_sep|>", "<|message_sep|>")},
+        answer="assistant<|role_sep|>", start="<s>", system_anywhere=False,
+    ),
+}
+TEMPLATE_NAMES = tuple(CHAT_FORMATS)
 
 
 def message_array(turns: DataFrame, key: str = "conv_id") -> DataFrame:
@@ -67,202 +92,109 @@ def message_array(turns: DataFrame, key: str = "conv_id") -> DataFrame:
     )
 
 
-def _fmt(text: str, role: Column) -> Column:
-    if "{role}" not in text and "{Role}" not in text:
-        return F.lit(text)
-    out: list[Column] = []
-    rest = text
-    while rest:
-        i, j = rest.find("{role}"), rest.find("{Role}")
-        cands = [x for x in (i, j) if x >= 0]
-        if not cands:
-            out.append(F.lit(rest))
-            break
-        k = min(cands)
-        if k:
-            out.append(F.lit(rest[:k]))
-        out.append(role if k == i else F.concat(F.upper(F.substring(role, 1, 1)), F.substring(role, 2, 1 << 30)))
-        rest = rest[k + 6 :]
-    return F.concat(*out)
-
-
-def _stateless_piece(spec: dict, m: Column) -> Column:
-    role, content = m["role"], F.coalesce(m["content"], F.lit(""))
-    expr = None
-    for r, v in spec.items():
-        if r in ("*", "gen", "head") or v is None:
-            continue
-        pre, suf, trim = v
-        piece = F.concat(_fmt(pre, role), strip_ws(content) if trim else content, _fmt(suf, role))
-        expr = F.when(role == r, piece) if expr is None else expr.when(role == r, piece)
-    default = spec.get("*")
-    if default is None:
-        dpiece = F.lit("")
-    else:
-        pre, suf, trim = default
-        dpiece = F.concat(_fmt(pre, role), strip_ws(content) if trim else content, _fmt(suf, role))
-    return dpiece if expr is None else expr.otherwise(dpiece)
-
-
-def _fold(messages: Column, init: Column, step, finish) -> Column:
-    return F.aggregate(messages, init, step, finish)
-
-
-def _stateful(name: str, messages: Column, add_gen: bool) -> Column:
-    empty = F.lit("")
-    if name.startswith("llama2"):
-        support_sys = name != "llama2"
-        bos_inside = name == "llama2-sys-bos"
-        strip = name == "llama2-sys-strip"
-        init = F.struct(F.lit("[INST] ").alias("buf"), F.lit(True).alias("inside"))
-
-        def step(acc, m):
-            content = strip_ws(m["content"]) if strip else m["content"]
-            open_turn = F.when(~acc["inside"], F.lit("<s>[INST] " if bos_inside else "[INST] ")).otherwise(empty)
-            body = (
-                F.when(m["role"] == "system", F.concat(F.lit("<<SYS>>\n"), content, F.lit("\n<</SYS>>\n\n")) if support_sys else F.concat(content, F.lit("\n")))
-                .when(m["role"] == "user", F.concat(content, F.lit(" [/INST]")))
-                .otherwise(F.concat(content, F.lit("</s>")))
-            )
-            return F.struct(F.concat(acc["buf"], open_turn, body).alias("buf"), (m["role"].isin("system", "user")).alias("inside") | (acc["inside"] & F.lit(False)))
-
-        def step2(acc, m):
-            s = step(acc, m)
-            inside = F.when(m["role"].isin("system", "user"), F.lit(True)).otherwise(F.lit(False))
-            return F.struct(s["buf"].alias("buf"), inside.alias("inside"))
-
-        return _fold(messages, init, step2, lambda acc: acc["buf"])
-    if name.startswith("mistral-v"):
-        lead = " " if name == "mistral-v1" else ""
-        trail = "" if name == "mistral-v3-tekken" else " "
-        trim_asst = name == "mistral-v3"
-        init = F.struct(empty.alias("buf"), F.lit(False).alias("inside"))
-
-        def step(acc, m):
-            open_turn = F.when(~acc["inside"], F.lit(f"{lead}[INST]{trail}")).otherwise(empty)
-            content = m["content"]
-            body = (
-                F.when(m["role"] == "system", F.concat(content, F.lit("\n\n")))
-                .when(m["role"] == "user", F.concat(content, F.lit(f"{lead}[/INST]")))
-                .otherwise(F.concat(F.lit(trail), strip_ws(content) if trim_asst else content, F.lit("</s>")))
-            )
-            inside = F.when(m["role"].isin("system", "user"), F.lit(True)).otherwise(F.lit(False))
-            return F.struct(F.concat(acc["buf"], open_turn, body).alias("buf"), inside.alias("inside"))
-
-        return _fold(messages, init, step, lambda acc: acc["buf"])
-    if name == "gemma":
-        init = F.struct(empty.alias("buf"), empty.alias("sys"))
-
-        def step(acc, m):
-            is_sys = m["role"] == "system"
-            role = F.when(m["role"] == "assistant", F.lit("model")).otherwise(m["role"])
-            sys_part = F.when((acc["sys"] != "") & (role != "model"), F.concat(acc["sys"], F.lit("\n\n"))).otherwise(empty)
-            piece = F.concat(F.lit("<start_of_turn>"), role, F.lit("\n"), sys_part, strip_ws(m["content"]), F.lit("<end_of_turn>\n"))
-            new_sys = F.when(is_sys, strip_ws(m["content"])).when((acc["sys"] != "") & (role != "model"), empty).otherwise(acc["sys"])
-            return F.struct(F.when(is_sys, acc["buf"]).otherwise(F.concat(acc["buf"], piece)).alias("buf"), new_sys.alias("sys"))
-
-        out = _fold(messages, init, step, lambda acc: acc["buf"])
-        return F.concat(out, F.lit("<start_of_turn>model\n")) if add_gen else out
-    if name == "orion":
-        init = F.struct(empty.alias("buf"), empty.alias("sys"))
-
-        def step(acc, m):
-            is_sys = m["role"] == "system"
-            user_piece = F.concat(
-                F.lit("Human: "), F.when(acc["sys"] != "", F.concat(acc["sys"], F.lit("\n\n"))).otherwise(empty), m["content"], F.lit("\n\nAssistant: </s>")
-            )
-            piece = F.when(m["role"] == "user", user_piece).otherwise(F.concat(m["content"], F.lit("</s>")))
-            new_sys = F.when(is_sys, m["content"]).when(m["role"] == "user", empty).otherwise(acc["sys"])
-            return F.struct(F.when(is_sys, acc["buf"]).otherwise(F.concat(acc["buf"], piece)).alias("buf"), new_sys.alias("sys"))
-
-        return _fold(messages, init, step, lambda acc: acc["buf"])
-    if name == "monarch":
-        body = F.array_join(
-            F.transform(messages, lambda m, i: F.concat(F.when(i == 0, empty).otherwise(F.lit("<s>")), m["role"], F.lit("\n"), m["content"], F.lit("</s>\n"))),
-            "",
-        )
-        return F.concat(body, F.lit("<s>assistant\n")) if add_gen else body
-    if name == "gigachat":
-        has_sys = F.size(messages) > 0
-        first_sys = has_sys & (messages[0]["role"] == "system")
-        head = F.when(first_sys, F.concat(F.lit("<s>"), messages[0]["content"], F.lit("<|message_sep|>"))).otherwise(F.lit("<s>"))
-        rest = F.when(first_sys, F.slice(messages, 2, 1 << 30)).otherwise(messages)
-        body = F.array_join(
-            F.transform(
-                rest,
-                lambda m: F.when(
-                    m["role"] == "user",
-                    F.concat(F.lit("user<|role_sep|>"), m["content"], F.lit("<|message_sep|>available functions<|role_sep|>[]<|message_sep|>")),
-                ).when(m["role"] == "assistant", F.concat(F.lit("assistant<|role_sep|>"), m["content"], F.lit("<|message_sep|>"))).otherwise(empty),
-            ),
-            "",
-        )
-        out = F.concat(head, body)
-        return F.concat(out, F.lit("assistant<|role_sep|>")) if add_gen else out
-    raise ValueError(f"unknown chat template {name!r}")
+def _named(text: str, role: Column) -> Column:
+    capital = F.concat(F.upper(F.substring(role, 1, 1)), role.substr(F.lit(2), F.length(role)))
+    return F.replace(F.replace(F.lit(text), F.lit("{role}"), role), F.lit("{Role}"), capital) if "{" in text else F.lit(text)
 
 
 def render_chat(messages: Column, template: str, add_generation_prompt: bool = True) -> Column:
-    """Render an array<struct<role, content>> with a named template."""
-    if template in STATELESS_TEMPLATES:
-        spec = STATELESS_TEMPLATES[template]
-        body = F.array_join(F.transform(messages, lambda m: _stateless_piece(spec, m)), "")
-        out = F.concat(F.lit(spec.get("head", "")), body)
-        return F.concat(out, F.lit(spec["gen"])) if add_generation_prompt and spec["gen"] else out
-    if template in STATEFUL_TEMPLATES:
-        return _stateful(template, messages, add_generation_prompt)
-    raise ValueError(f"unknown chat template {template!r}")
-
-
-# Ordered containment rules naming a template family from a template's text.
+    """Render an array<struct<role, content>> in a named format.
+
+    Each message is written by itself: what stands around it follows from its own role
+    and that of its neighbour, so long conversations take linear time.
+    """
+    if template not in CHAT_FORMATS:
+        raise ValueError(f"unknown chat template {template!r}")
+    style = CHAT_FORMATS[template]
+    nothing = F.lit("")
+
+    def form(role: Column, content: Column) -> Column:
+        def written(before: str, after: str, trim: bool = False) -> Column:
+            return F.concat(_named(before, role), strip_ws(content) if trim else content, _named(after, role))
+
+        other = written(*style.forms["*"]) if "*" in style.forms else nothing
+        known = [(name, written(*marks)) for name, marks in style.forms.items() if name != "*"]
+        for name, text in reversed(known):
+            other = F.when(role == name, text).otherwise(other)
+        return other
+
+    if style.system_into:
+        messages = _with_system(messages, style.system_into, trim=style.forms["*"][2:] == (True,))
+
+    def piece(message: Column, place: Column) -> Column:
+        answered = ~F.get(messages, place - 1)["role"].isin("system", "user")
+        opening = F.when(place == 0, F.lit(style.first)).otherwise(F.concat(F.lit(style.between), F.when(answered, F.lit(style.turn)).otherwise(nothing)))
+        text = F.concat(opening, form(message["role"], F.coalesce(message["content"], nothing)))
+        return text if style.system_anywhere else F.when((message["role"] == "system") & (place > 0), nothing).otherwise(text)
+
+    end = F.lit(style.answer if add_generation_prompt else "")
+    return F.concat(F.lit(style.start), F.array_join(F.transform(messages, piece), ""), end)
+
+
+def _with_system(messages: Column, role: str, trim: bool) -> Column:
+    """The messages without system ones, whose texts stand in front of the next message that takes them in."""
+    places = F.sequence(F.lit(0), F.size(messages) - 1)
+    takes = (lambda r: ~r.isin("system", "assistant")) if role == "*" else (lambda r: r == role)
+    systems = F.filter(places, lambda i: F.get(messages, i)["role"] == "system")
+    takers = F.filter(places, lambda i: takes(F.get(messages, i)["role"]))
+    given = F.transform(systems, lambda s: F.struct(s.alias("system"), F.array_min(F.filter(takers, lambda t: t > s)).alias("taker")))
+    clean = (lambda text: strip_ws(text)) if trim else (lambda text: text)
+
+    def joined(message: Column, place: Column) -> Column:
+        system = clean(F.get(messages, F.array_max(F.filter(given, lambda g: g["taker"] == place))["system"])["content"])
+        content = clean(F.coalesce(message["content"], F.lit("")))
+        return F.struct(message["role"].alias("role"), F.when(system != "", F.concat(system, F.lit("\n\n"), content)).otherwise(content).alias("content"))
+
+    return F.when(F.size(messages) == 0, messages).otherwise(F.filter(F.transform(messages, joined), lambda m: m["role"] != "system"))
+
+
+#: Texts that a template of each family holds, all of them; the first family that fits counts.
+TEMPLATE_MARKS: list[tuple[str, tuple[str, ...]]] = [
+    ("phi4", ("<|im_start|>", "<|im_sep|>")),
+    ("chatml", ("<|im_start|>",)),
+    ("mistral-v7", ("[INST]", "[SYSTEM_PROMPT]")),
+    ("mistral-v1", ("' [INST] ' + system_message",)),
+    ("mistral-v1", (" [INST]", "[AVAILABLE_TOOLS]")),
+    ("mistral-v3-tekken", ('"[INST]"', "[AVAILABLE_TOOLS]")),
+    ("mistral-v3", ("[INST]", "[AVAILABLE_TOOLS]")),
+    ("llama2-sys-strip", ("[INST]", "content.strip()")),
+    ("llama2-sys-bos", ("[INST]", "bos_token + '[INST]")),
+    ("llama2-sys", ("[INST]", "<<SYS>>")),
+    ("llama2", ("[INST]",)),
+    ("phi3", ("<|assistant|>", "<|end|>")),
+    ("falcon3", ("<|assistant|>", "<|user|>", "</s>")),
+    ("glmedge", ("<|assistant|>", "<|user|>")),
+    ("zephyr", ("<|user|>", "<|endoftext|>")),
+    ("monarch", ("bos_token + message['role']",)),
+    ("gemma", ("<start_of_turn>",)),
+    ("orion", ("'\\n\\nAssistant: ' + eos_token",)),
+    ("openchat", ("GPT4 Correct ",)),
+    ("vicuna-orca", ("USER: ", "ASSISTANT: ", "SYSTEM: ")),
+    ("vicuna", ("USER: ", "ASSISTANT: ")),
+    ("deepseek", ("### Instruction:", "<|EOT|>")),
+    ("command-r", ("<|START_OF_TURN_TOKEN|>", "<|USER_TOKEN|>")),
+    ("llama3", ("<|start_header_id|>", "<|end_header_id|>")),
+    ("chatglm3", ("[gMASK]sop",)),
+    ("chatglm4", ("[gMASK]<sop>",)),
+    ("minicpm", ("<用户>",)),
+    ("deepseek2", ("'Assistant: ' + message['content'] + eos_token",)),
+    ("deepseek3", ("<｜Assistant｜>", "<｜User｜>", "<｜end▁of▁sentence｜>")),
+    ("exaone3", ("[|system|]", "[|assistant|]", "[|endofturn|]")),
+    ("rwkv-world", ("rwkv-world",)),
+    ("granite", ("<|start_of_role|>",)),
+    ("gigachat", ("message['role'] + additional_special_tokens[0] + message['content'] + additional_special_tokens[1]",)),
+    ("megrez", ("<|role_start|>",)),
+]
+
+
 def detect_template(text: Column) -> Column:
-    """Template name from its text: an exact name first, else the first matching containment rule."""
-
-    def has(s: str) -> Column:
-        return F.instr(text, s) > 0
-
-    rules: list[tuple[Column, str]] = [
-        (has("<|im_start|>") & has("<|im_sep|>"), "phi4"),
-        (has("<|im_start|>"), "chatml"),
-    ]
-    mistral = text.startswith("mistral") | has("[INST]")
-    rules += [
-        (mistral & has("[SYSTEM_PROMPT]"), "mistral-v7"),
-        (mistral & (has("' [INST] ' + system_message") | has("[AVAILABLE_TOOLS]")) & has(" [INST]"), "mistral-v1"),
-        (mistral & (has("' [INST] ' + system_message") | has("[AVAILABLE_TOOLS]")) & has('"[INST]"'), "mistral-v3-tekken"),
-        (mistral & (has("' [INST] ' + system_message") | has("[AVAILABLE_TOOLS]")), "mistral-v3"),
-        (mistral & has("content.strip()"), "llama2-sys-strip"),
-        (mistral & has("bos_token + '[INST]"), "llama2-sys-bos"),
-        (mistral & has("<<SYS>>"), "llama2-sys"),
-        (mistral, "llama2"),
-        (has("<|assistant|>") & has("<|end|>"), "phi3"),
-        (has("<|assistant|>") & has("<|user|>") & has("</s>"), "falcon3"),
-        (has("<|assistant|>") & has("<|user|>"), "glmedge"),
-        (has("<|user|>") & has("<|endoftext|>"), "zephyr"),
-        (has("bos_token + message['role']"), "monarch"),
-        (has("<start_of_turn>"), "gemma"),
-        (has("'\\n\\nAssistant: ' + eos_token"), "orion"),
-        (has("GPT4 Correct "), "openchat"),
-        (has("USER: ") & has("ASSISTANT: ") & has("SYSTEM: "), "vicuna-orca"),
-        (has("USER: ") & has("ASSISTANT: "), "vicuna"),
-        (has("### Instruction:") & has("<|EOT|>"), "deepseek"),
-        (has("<|START_OF_TURN_TOKEN|>") & has("<|USER_TOKEN|>"), "command-r"),
-        (has("<|start_header_id|>") & has("<|end_header_id|>"), "llama3"),
-        (has("[gMASK]sop"), "chatglm3"),
-        (has("[gMASK]<sop>"), "chatglm4"),
-        (has("<用户>"), "minicpm"),
-        (has("'Assistant: ' + message['content'] + eos_token"), "deepseek2"),
-        (has("<｜Assistant｜>") & has("<｜User｜>") & has("<｜end▁of▁sentence｜>"), "deepseek3"),
-        (has("[|system|]") & has("[|assistant|]") & has("[|endofturn|]"), "exaone3"),
-        (has("rwkv-world"), "rwkv-world"),
-        (has("<|start_of_role|>"), "granite"),
-        (has("message['role'] + additional_special_tokens[0] + message['content'] + additional_special_tokens[1]"), "gigachat"),
-        (has("<|role_start|>"), "megrez"),
-    ]
-    expr = F.when(text.isin(*TEMPLATE_NAMES), text)
-    for cond, name in rules:
-        expr = expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit("unknown"))
+    """Family of a template's text: its exact name, or the first one whose marks it holds; else `unknown`."""
+    body = F.when(text.startswith("mistral"), F.concat(text, F.lit("[INST]"))).otherwise(text)
+    holds = [(family, [F.contains(body, F.lit(mark)) for mark in marks]) for family, marks in TEMPLATE_MARKS]
+    found = F.when(text.isin(*TEMPLATE_NAMES), text)
+    for family, marks in holds:
+        found = found.when(F.array_min(F.array(*marks)), F.lit(family))
+    return found.otherwise(F.lit("unknown"))
 
 
 def standard_turns(chat: DataFrame, keep_unknown: bool = True) -> DataFrame:
