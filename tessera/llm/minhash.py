@@ -50,7 +50,7 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 
 
 def fingerprint(spark: SparkSession, text: Column, words_each: int = SHINGLE_WORDS) -> Column:
-    """Two hexadecimal digits for each permutation: the last byte of its smallest value.
+    """Two hexadecimal digits for each permutation: a hash of its smallest value.
 
     Case of A-Z and kinds of white space don't matter.  Null counts as an empty text.
     """
@@ -60,8 +60,9 @@ def fingerprint(spark: SparkSession, text: Column, words_each: int = SHINGLE_WOR
     def fingerprint(texts: pa.Array) -> pa.Array:
         done = []
         for data, offsets in text_slices(texts):
-            low = signatures(*shingles(*words(data, offsets), words_each)).astype(np.uint8)
-            done += [row.tobytes().hex() for row in low]
+            # the last byte of a x + b follows from the last byte of x alone, so all bits are mixed first
+            short = (mixed(signatures(*shingles(*words(data, offsets), words_each)).astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+            done += [row.tobytes().hex() for row in short]
         return pa.array(done, type=pa.string())
 
     return fingerprint(text)
