@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import ancestor_closure
+from tessera.session import job_dir
+from tessera.sources.files import csv_line, sql_literal, write_lines
 from tessera.sources.tables import read_table
 
 # Settings that must be equal for two runs to be compared.
@@ -297,3 +301,54 @@ a(node) AS (SELECT DISTINCT commit_hash FROM commits, s WHERE substr(commit_hash
 SELECT (SELECT build FROM s) AS build,
        (SELECT arg_max(build_commit, (build_number, build_commit)) FROM bench_results WHERE build_commit NOT IN (SELECT substr(node, 1, 7) FROM a)) AS latest
 """
+
+
+EXPORTED_STATS = ("avg_ns", "stddev_ns", "avg_ts", "stddev_ts")
+
+
+def export_runs(runs: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write every run with its statistics as `csv`, `json`, `jsonl` and `sql` folders; returns what the first three give back.
+
+    Each file stands for itself: CSV has a header, a JSON file is one array, and an SQL
+    script creates the table before its inserts.  Null and empty text stay apart in all.
+    """
+    spark = runs.sparkSession
+    stats = run_stats(runs)
+    flat = [c for c in runs.columns if c != "samples_ns"] + list(EXPORTED_STATS)
+    kinds = {c: kind for c, kind in stats.dtypes if c in flat}
+    nested = stats.select(*flat, "samples_ns", F.col("ts").alias("samples_ts"))
+    texts = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+
+    write_lines(stats.select(csv_line([F.col(c) for c in flat])), f"{out_dir}/csv", head=",".join(f'"{c}"' for c in flat))
+    write_lines(nested.select(texts), f"{out_dir}/json", head="[", tail="]", joint=",")
+    write_lines(nested.select(texts), f"{out_dir}/jsonl")
+    sql_types = {"string": "VARCHAR", "double": "DOUBLE PRECISION", "int": "INTEGER"}
+    table = ", ".join(f"{c} {sql_types.get(kinds[c], kinds[c].upper())}" for c in flat)
+    values = F.concat_ws(", ", *(sql_literal(F.col(c), kinds[c]) for c in flat))
+    write_lines(stats.select(F.concat(F.lit(f"INSERT INTO bench_results ({', '.join(flat)}) VALUES ("), values, F.lit(");"))), f"{out_dir}/sql", head=f"CREATE TABLE IF NOT EXISTS bench_results ({table});")
+
+    schema = stats.select(*flat).schema
+    never = uuid.uuid4().hex  # stands for null while CSV is read, so it must not be a value
+    csv = {"header": True, "multiLine": True, "escape": '"', "nullValue": never}
+    return {
+        "csv": spark.read.schema(schema).options(**csv).csv(f"{out_dir}/csv"),
+        "json": spark.read.schema(schema).option("multiLine", True).json(f"{out_dir}/json"),
+        "jsonl": spark.read.schema(schema).json(f"{out_dir}/jsonl"),
+    }
+
+
+def bench_result_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job: all benchmark runs as files for other tools, and what these files give back."""
+    out_dir = out_dir or job_dir(spark, "bench_result_export", base)
+    shown = ("run_id", "build_commit", "model_type", "cpu_info", "gpu_info", "n_threads", "flash_attn", "n_prompt", "n_gen", "avg_ts")
+    formats = [read.select(F.lit(name).alias("format"), *shown) for name, read in export_runs(_runs(spark, base), out_dir).items()]
+    return formats[0].unionByName(formats[1]).unionByName(formats[2])
+
+
+BENCH_RESULT_EXPORT_SQL = """
+WITH runs AS (
+    SELECT DISTINCT ON (run_id) *, list_avg(list_transform(samples_ns, lambda ns: 1e9 * (n_prompt + n_gen) / ns)) AS speed FROM bench_results
+)
+SELECT format, run_id, build_commit, model_type, cpu_info, gpu_info, n_threads, flash_attn, n_prompt, n_gen, coalesce(speed, 0) AS avg_ts
+FROM runs, (SELECT unnest(['csv', 'json', 'jsonl']) AS format)
+"""

@@ -668,3 +668,29 @@ SELECT row_id, min_lp, (mx - min_lp) / 65535 AS scale,
        list_transform(lp, lambda x: CASE WHEN mx - min_lp > 0 THEN CAST(round((greatest(x, min_lp) - min_lp) / ((mx - min_lp) / 65535)) AS INTEGER) ELSE 0 END) AS codes
 FROM m
 """
+
+
+# ------------------------------------------------------------------ token biases
+
+#: Added to the logits of single tokens before sampling; minus infinity bans a token.
+TOKEN_BIASES = {0: float("-inf"), 1: 1.5, 2: -1.0, 64: 5.0}
+
+
+def with_biases(logits: F.Column, biases: dict[int, float]) -> F.Column:
+    """Logits as doubles with each bias added to its token; ids outside the vocabulary are ignored."""
+
+    def biased(x: F.Column, token: F.Column) -> F.Column:
+        value = x.cast("double")
+        changed = value
+        for only, bias in biases.items():
+            changed = F.when(token == only, value + F.lit(bias)).otherwise(changed)
+        return changed
+
+    return F.transform(logits, biased)
+
+
+def logit_bias(spark: SparkSession, base: str, biases: dict[int, float] | None = None) -> DataFrame:
+    """Probabilities and the greedy token of each position after fixed biases on chosen tokens."""
+    rows = L.distinct_rows(_logits(spark, base).select(*L.ROW_KEY, "logits"))
+    rows = rows.select(*L.ROW_KEY, with_biases(F.col("logits"), TOKEN_BIASES if biases is None else biases).alias("biased"))
+    return rows.select(*L.ROW_KEY, A.softmax("biased").alias("probs"), A.argmax("biased").cast("int").alias("greedy"))

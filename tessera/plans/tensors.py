@@ -197,3 +197,70 @@ SELECT w.tensor_name, CAST(w.shard AS INTEGER) AS shard,
        CAST(count(*) OVER (PARTITION BY w.shard) AS INTEGER) AS shard_tensors, CAST(sum(t.size) OVER (PARTITION BY w.shard) AS BIGINT) AS shard_bytes
 FROM w JOIN t USING (i)
 """
+
+
+# ------------------------------------------------------------------ content hashes
+
+#: Hash kinds of a manifest that are checked; lines of other kinds are left out.
+HASHES = {"sha256": lambda content: F.sha2(content, 256), "sha1": F.sha1}
+MANIFEST_LINE = r"^\s*(\S+)\s+([0-9A-Fa-f]+)\s+(\S.*?)\s*$"
+
+
+def manifest_entries(lines: DataFrame) -> DataFrame:
+    """(tensor, kind, listed) from lines `<kind>  <hash>  <file>:<tensor>`; the first of several lines for a tensor and kind counts.
+
+    Empty lines, comments and lines of another form are no entries.
+    """
+    part = lambda i: F.regexp_extract("line", MANIFEST_LINE, i)
+    entries = lines.where(F.col("line").rlike(MANIFEST_LINE)).select("blob_id", part(1).alias("kind"), F.lower(part(2)).alias("hash"), part(3).alias("tensor"))
+    return entries.where(F.col("kind").isin(*HASHES)).groupBy("tensor", "kind").agg(F.min_by("hash", "blob_id").alias("listed"))
+
+
+def verify_manifest(tensors: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each stored tensor with its hash and a status: `ok`, `mismatch` (any listed hash differs) or `missing` (not listed).
+
+    Contents are hashed where they are read; only hashes are joined.
+    """
+    name = F.concat_ws(":", "file_name", "tensor_name")
+    hashed = tensors.select("file_name", "tensor_name", name.alias("tensor"), F.octet_length("content").cast("long").alias("n_bytes"), *(hash(F.col("content")).alias(kind) for kind, hash in HASHES.items()))
+    listed = manifest_entries(lines).groupBy("tensor").pivot("kind", list(HASHES)).agg(F.first("listed"))
+    joined = hashed.join(listed.select("tensor", *(F.col(kind).alias(f"listed_{kind}") for kind in HASHES)), "tensor", "left")
+    same = F.array_compact(F.array(*(F.col(kind) == F.col(f"listed_{kind}") for kind in HASHES)))
+    status = F.when(F.size(same) == 0, "missing").when(F.array_min(same), "ok").otherwise("mismatch")
+    return joined.select("file_name", "tensor_name", "n_bytes", "sha256", F.size(same).alias("n_checked"), status.alias("status"))
+
+
+def manifest_verify(spark: SparkSession, base: str) -> DataFrame:
+    """Stored tensors of all model files against the manifest kept with them."""
+    blobs = spark.read.parquet(f"{base}/tensor_blobs.parquet")
+    return verify_manifest(blobs.where("kind = 'tensor'"), blobs.where("kind = 'manifest'").select("blob_id", "line"))
+
+
+MANIFEST_VERIFY_SQL = r"""
+WITH lines AS (
+    SELECT blob_id, regexp_extract(line, '^\s*(\S+)\s+([0-9A-Fa-f]+)\s+(\S.*?)\s*$', ['kind', 'hash', 'tensor']) AS m FROM tensor_blobs WHERE kind = 'manifest'
+), listed AS (
+    SELECT m.tensor, m.kind, lower(arg_min(m.hash, blob_id)) AS hash FROM lines WHERE m.kind IN ('sha1', 'sha256') GROUP BY ALL
+), tensors AS (
+    SELECT blob_id, file_name, tensor_name, octet_length(content) AS n_bytes, sha256(content) AS sha256, sha1(content) AS sha1 FROM tensor_blobs WHERE kind = 'tensor'
+)
+SELECT file_name, tensor_name, n_bytes, t.sha256, count(l.hash)::INT AS n_checked,
+    CASE WHEN count(l.hash) = 0 THEN 'missing' WHEN bool_and(l.hash = CASE l.kind WHEN 'sha1' THEN t.sha1 ELSE t.sha256 END) THEN 'ok' ELSE 'mismatch' END AS status
+FROM tensors t LEFT JOIN listed l ON l.tensor = t.file_name || ':' || t.tensor_name
+GROUP BY blob_id, file_name, tensor_name, n_bytes, t.sha256
+"""
+
+
+def file_digests(tensors: DataFrame) -> DataFrame:
+    """(file_name, n_tensors, n_bytes, digest): one hash for each file over the hashes of its tensors in stored order.
+
+    Only the tensors' hashes of a file come together, never their contents.
+    """
+    hashed = tensors.select("file_name", "blob_id", F.octet_length("content").alias("n"), F.sha2("content", 256).alias("hash"))
+    files = hashed.groupBy("file_name").agg(F.count("*").alias("n_tensors"), F.sum("n").alias("n_bytes"), F.array_sort(F.collect_list(F.struct("blob_id", "hash"))).alias("hashes"))
+    return files.select("file_name", "n_tensors", "n_bytes", F.sha2(F.array_join("hashes.hash", ""), 256).alias("digest"))
+
+
+def model_file_digests(spark: SparkSession, base: str) -> DataFrame:
+    """One hash for every model file, to tell equal copies apart from changed ones."""
+    return file_digests(spark.read.parquet(f"{base}/tensor_blobs.parquet").where("kind = 'tensor'"))
