@@ -1,84 +1,171 @@
-"""Word pieces against trying every piece at every place, and the round-trip audit."""
+"""Ways to cut texts against trying everything, special tokens against a plain scan, packing against its promises."""
 
 from __future__ import annotations
 
+import itertools
 import os
-import re
-import unicodedata
+import random
 
 import pytest
 
-from tessera.plans import tokens
+from tessera.operators import fill_rows, subwords
+from tessera.operators.subwords import Piece
+from tessera.plans import instructions, tokens
 from tests.oracle import duck
 
-
-def pieces_of(con):
-    rows = con.sql("SELECT token_id, piece, kind FROM vocab_tokens ORDER BY token_id DESC").fetchall()
-    return {p: i for i, p, k in rows if k == "normal"}, next(i for i, _, k in rows if k == "unknown"), {p: i for i, p, k in rows if k == "byte"}
-
-
-def encode(text: str, pieces: dict[str, int], byte_pieces: dict[str, int]) -> list[int]:
-    text = "".join(c for c in unicodedata.normalize("NFD", text) if c.isspace() or (unicodedata.category(c)[0] not in "CM" and c != "�"))
-    ids = []
-    for word in re.findall(r"[!-/:-@\[-`{-~]|[一-鿿]|[^\s!-/:-@\[-`{-~一-鿿]+", text):
-        parts = re.split(r"([^\w])", word) if any(unicodedata.category(c)[0] == "P" for c in word) and len(word) > 1 else [word]
-        for part in filter(None, parts):
-            rest, found = "▁" + "".join(c.lower() for c in part), []
-            while rest:
-                fits = [p for p in pieces if rest.startswith(p)] if len(rest) < 3 else [rest[:n] for n in range(1, len(rest) + 1) if rest[:n] in pieces]
-                if not fits:
-                    found += [byte_pieces[f"<0x{b:02X}>"] for b in rest[0].encode()]
-                    rest = rest[1:]
-                    continue
-                best = max(fits, key=len)
-                found.append(pieces[best])
-                rest = rest[len(best) :]
-            ids += found
-    return ids
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
-def test_pieces_match_brute_force(spark, folder):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    con = duck(base)
-    pieces, unknown, byte_pieces = pieces_of(con)
-    got = {r.file_id: r for r in tokens.wordpiece_tokenize(spark, base).collect()}
-    bodies = con.sql("SELECT file_id, body FROM source_files WHERE body IS NOT NULL").fetchall()
-    assert set(got) == {i for i, _ in bodies}
-    for file_id, body in bodies[:40]:
-        want = encode(body, pieces, byte_pieces)
-        assert got[file_id].token_ids == want
-        assert got[file_id].n_unknown == want.count(unknown)
+#: A vocabulary made up for the tests, with equal scores, a piece across two words, and gaps.
+PIECES = ["▁", "a", "b", "c", "ab", "bc", "abc", "▁a", "▁ab", "ca", "aa", "aaa", "▁▁"]
+SCORES = [-9, -8, -8, -7, -2, -2, -5, -3, -4, -2, -1, -1, -6]
+VOCABULARY = [Piece(0, "<unk>", 0.0, "unknown"), Piece(1, "<s>", 0.0, "control"), Piece(2, "<b>", 0.0, "user_defined"), *(Piece(10 + i, p, float(s), "normal") for i, (p, s) in enumerate(zip(PIECES, SCORES)))]
+BYTES = [Piece(100 + b, f"<0x{b:02X}>", 0.0, "byte") for b in range(256)]
+
+
+def random_texts(n: int, letters: str = "aaabbc  é<b>") -> list[str]:
+    rng = random.Random(4)
+    return ["".join(rng.choices(letters, k=rng.randint(0, 9))) for _ in range(n)]
+
+
+def merged(text: str, vocabulary: list[Piece]) -> list[int]:
+    """Join the best pair again and again, looking at all of them each time."""
+    pieces = {p.piece: p for p in vocabulary if p.kind == "normal"}
+    parts = list("▁" + text.replace(" ", "▁")) if text else []
+    while True:
+        pairs = [(-pieces[a + b].score, i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in pieces]
+        if not pairs:
+            break
+        i = min(pairs)[1]
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return [i for p in parts for i in ([pieces[p].token_id] if p in pieces else [100 + b for b in p.encode()])]
+
+
+@pytest.mark.parametrize("crossing", [[], [Piece(90, "a▁", -1.0, "normal")]], ids=["within words", "across words"])
+def test_merges_equal_trying_all_pairs(crossing):
+    vocabulary = VOCABULARY + BYTES + crossing
+    way = subwords.ScoredMerges(vocabulary)
+    for text in random_texts(3000):
+        ids = way.encode(text)
+        assert ids == merged(text, vocabulary), text
+        assert way.decode(ids) == text
+    assert len(way.encode("a" * 100_000)) < 100_000
+
+
+def best_cut(text: str) -> list[int]:
+    """The best of all ways to cut the text; among equals the longest last piece, then the one before."""
+    text = "".join("▁" + w for w in text.split())
+    values = {p.piece: (p.score, p.token_id) for p in VOCABULARY if p.kind == "normal"}
+    best = (0.0, [], [])
+    if text:
+        best = None
+        for cuts in itertools.product([0, 1], repeat=len(text) - 1):
+            ends = [i + 1 for i, cut in enumerate(cuts) if cut] + [len(text)]
+            parts = [text[a:b] for a, b in zip([0, *ends], ends)]
+            if all(p in values or len(p) == 1 for p in parts):
+                pairs = [values.get(p, (min(SCORES) - 10.0, 0)) for p in parts]
+                choice = (sum(s for s, _ in pairs), [len(p) for p in reversed(parts)], [i for _, i in pairs])
+                best = choice if best is None else max(best, choice)
+    return best[2]
+
+
+def test_best_cut_equals_trying_all_cuts():
+    way = subwords.BestCut(VOCABULARY)
+    for text in random_texts(400, "aabbc  é"):
+        ids = best_cut(text)
+        assert way.encode(text) == [i for i, before in zip(ids, [None, *ids]) if i or before != 0], text
+    assert way.encode("a<b>") == [17, 2]
 
 
 def test_words():
-    assert tokens.words_of("Héllo,  WORLD\t中文 a​b $5 ẞ ×") == ["hello", ",", "world", "中", "文", "ab", "$", "5", "ß", "×"]
-
-
-def test_no_word_is_lost_to_a_large_vocabulary():
-    pieces = {tokens.WORD_START + f"w{i}": i for i in range(10_000)}
-    assert tokens.WordPieces(pieces, 10_000).encode("w9999 W5000 other") == [9999, 5000, 10_000]
+    assert subwords.words_of("Héllo,  WORLD\t中文 a​b $5 ẞ ×") == ["hello", ",", "world", "中", "文", "ab", "$", "5", "ß", "×"]
 
 
-def test_a_character_without_a_piece_becomes_its_bytes():
-    byte_ids = {b: 100 + b for b in range(256)}
-    words = tokens.WordPieces({"▁": 1, "▁gro": 2, "e": 3}, 0, byte_ids)
-    assert words.encode("große") == [2, 100 + 0xC3, 100 + 0x9F, 3]
-    assert tokens.WordPieces({"▁gro": 2, "e": 3}, 0).encode("große") == [0]
+def test_a_word_without_cover_is_unknown():
+    way = subwords.LongestPieces(VOCABULARY + BYTES)
+    assert way.encode("AB é bcx a") == [18, 0, 0, 17]
 
 
-def test_no_corpus_word_is_unknown(spark):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_jobs_on_tables(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    con = duck(base)
+    vocabulary = [Piece(*r) for r in con.sql("SELECT token_id, piece, score, kind FROM vocab_tokens ORDER BY token_id").fetchall()]
+    bodies = con.sql("SELECT file_id, body FROM source_files WHERE body IS NOT NULL").fetchall()
+    for job, way in ((tokens.wordpiece_tokenize, subwords.LongestPieces), (tokens.unigram_tokenize, subwords.BestCut)):
+        rows = {r.file_id: r for r in job(spark, base).collect()}
+        cut = way(vocabulary)
+        assert set(rows) == {i for i, _ in bodies}
+        assert all(rows[i].token_ids == cut.encode(body) and rows[i].n_unknown == rows[i].token_ids.count(cut.unknown) for i, body in bodies[:30])
+    signs = {i for i, text in con.sql("SELECT doc_id, text FROM documents").fetchall() if "▁" in (text or "")}
+    assert {r.doc_id for r in tokens.detokenize_roundtrip_audit(spark, base).collect()} == signs
     assert tokens.corpus_tokenize(spark, base).where("n_unknown > 0").count() == 0
 
 
-def test_audit_lists_only_texts_that_change(spark):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    con = duck(base)
-    pieces, unknown, byte_pieces = pieces_of(con)
-    names = {i: p.encode() for p, i in pieces.items()} | {i: bytes.fromhex(p[3:5]) for p, i in byte_pieces.items()} | {unknown: "▁<unk>".encode()}
-    flagged = {r.doc_id for r in tokens.detokenize_roundtrip_audit(spark, base).collect()}
-    coded = {r.doc_id: r.token_ids for r in tokens.corpus_tokenize(spark, base).collect()}
-    for doc_id, text in con.sql("SELECT doc_id, text FROM documents").fetchall():
-        back = b"".join(names[i] for i in coded[doc_id]).decode().replace("▁", " ").strip()
-        assert (doc_id in flagged) == (back != (text or ""))
+def test_audit_names_the_first_change(spark):
+    vocabulary = spark.createDataFrame(VOCABULARY + BYTES, "token_id long, piece string, score float, kind string")
+    docs = spark.createDataFrame([(1, "a b"), (2, "a▁b"), (3, "")], "doc_id long, text string")
+    assert [(r.doc_id, r.decoded) for r in tokens.changed_by_tokens(vocabulary, docs).collect()] == [(2, "a b")]
+
+
+def plain_split(text: str, special: list[Piece]) -> list[tuple]:
+    parts = [(text, None)]
+    for p in sorted(special, key=lambda p: (-len(p.piece.encode()), p.token_id)):
+        cut = []
+        for part, token in parts:
+            if token is not None:
+                cut.append((part, token))
+                continue
+            for i, rest in enumerate(part.split(p.piece)):
+                cut += [(p.piece, p.token_id)] * (i > 0) + [(rest, None)]
+        parts = cut
+    return [p for p in parts if p[0]]
+
+
+def test_special_tokens_equal_a_plain_scan(spark):
+    special = [Piece(i, p, 0.0, "control") for i, p in enumerate(["ab", "bca", "aa", "a", "é", "bc", "ccc"])]
+    found = subwords.SpecialTokens(special)
+    for text in random_texts(3000, "abcé x"):
+        assert found.split(text) == plain_split(text, special), text
+    assert subwords.SpecialTokens([]).split("a") == [("a", None)]
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    pieces = [p for p in subwords.read_pieces(tokens.read_table(spark, base, "vocab_tokens")) if p.kind in subwords.SPECIAL_KINDS]
+    values = dict(((c, t), v) for c, t, v in duck(base).sql("SELECT conv_id, turn, value FROM chat_turns WHERE value IS NOT NULL").fetchall())
+    rows = tokens.special_token_split(spark, base).collect()
+    assert {(r.conv_id, r.turn): [tuple(p) for p in r.parts] for r in rows} == {k: plain_split(v, pieces) for k, v in values.items()} and len(rows) == len(values)
+
+
+def test_planned_rows_keep_their_promises():
+    rng = random.Random(2)
+    for trial in range(200):
+        size = rng.choice([5, 16, 100])
+        counts = {rng.randint(1, size): rng.randint(1, 40) for _ in range(rng.randint(1, 20))}
+        rows: dict[int, int] = {}
+        dealt = dict.fromkeys(counts, 0)
+        for s in fill_rows.plan_rows(counts, size):
+            assert s.first == dealt[s.length]
+            dealt[s.length] = s.last
+            for rank in range(s.first, s.last):
+                row = s.row + (rank - s.first) // s.each
+                rows[row] = rows.get(row, 0) + s.length
+        fills = sorted(rows.values())
+        assert dealt == counts and fills[-1] <= size and (len(fills) < 2 or fills[0] + fills[1] > size)
+    assert len(fill_rows.plan_rows({1024: 10**9, 3: 10**9, 700: 10**8}, 1024)) < 20
+    with pytest.raises(ValueError):
+        fill_rows.plan_rows({9: 1}, 8)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_packed_rows(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    records = {r.rec_id: r for r in tokens.training_token_table(spark, base).collect()}
+    texts = {r.rec_id: r for r in instructions.instruction_training_text(spark, base).collect()}
+    way = subwords.ScoredMerges(subwords.read_pieces(tokens.read_table(spark, base, "vocab_tokens")))
+    assert set(records) == set(texts)
+    for rec_id, r in records.items():
+        ids = way.encode(texts[rec_id].text)
+        assert (r.split, r.n_tokens, r.token_ids, r.truncated) == (texts[rec_id].split, len(ids), ids[:1024], len(ids) > 1024)
+    rows = tokens.packed_training_rows(spark, base).collect()
+    assert sorted(i for r in rows for i in r.rec_ids) == sorted(records)
+    for split in ("train", "test"):
+        mine = [r for r in rows if r.split == split]
+        fills = sorted(sum(r.lengths) for r in mine)
+        assert len({r.pack for r in mine}) == len(mine) and fills[-1] <= 1024 and (len(fills) < 2 or fills[0] + fills[1] > 1024)
+    assert all(r.token_ids == [t for i in r.rec_ids for t in records[i].token_ids] and r.lengths == [len(records[i].token_ids) for i in r.rec_ids] for r in rows)
