@@ -20,7 +20,10 @@ ROW_KEY = ["model_tag", "chunk", "pos"]
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per (model_tag, chunk, pos); repeated rows are identical copies."""
+    """One row per (model_tag, chunk, pos); repeated rows are identical copies.
+
+    Compute what is needed from the logits first: a row of a real vocabulary is large, its results are small.
+    """
     return df.dropDuplicates(ROW_KEY)
 
 
@@ -30,13 +33,14 @@ def scored_window(df: DataFrame, n_ctx: int = 128) -> DataFrame:
     return df.filter((F.col("pos") >= first) & (F.col("pos") <= n_ctx - 2))
 
 
-def with_nll(df: DataFrame) -> DataFrame:
-    return df.withColumn("nll", -A.token_log_prob("logits", "token"))
+def token_nll(df: DataFrame) -> DataFrame:
+    """(model_tag, chunk, pos, nll) of every position, once."""
+    return distinct_rows(df.select(*ROW_KEY, (-A.token_log_prob("logits", "token")).alias("nll")))
 
 
 def perplexity(df: DataFrame, n_ctx: int = 128) -> DataFrame:
     """Per model: scored tokens, exp(mean nll) and its uncertainty."""
-    scored = with_nll(distinct_rows(scored_window(df, n_ctx)))
+    scored = token_nll(scored_window(df, n_ctx))
     agg = scored.groupBy("model_tag").agg(
         F.count(F.lit(1)).alias("n_tokens"),
         F.avg("nll").alias("m"),
@@ -47,17 +51,17 @@ def perplexity(df: DataFrame, n_ctx: int = 128) -> DataFrame:
         "model_tag",
         "n_tokens",
         ppl.alias("ppl"),
-        F.when(F.col("n_tokens") >= 2, ppl * F.sqrt((F.col("m2") - F.col("m") * F.col("m")) / (F.col("n_tokens") - 1))).alias("ppl_unc"),
+        F.when(F.col("n_tokens") >= 2, ppl * F.sqrt(F.greatest(F.col("m2") - F.col("m") * F.col("m"), F.lit(0.0)) / (F.col("n_tokens") - 1))).alias("ppl_unc"),
     )
 
 
 def kl_rows(df: DataFrame, base_tag: str = "f16", n_ctx: int = 128, floor: float = -16.0) -> DataFrame:
     """Per-position KL divergence of every test model against the base model.
 
-    Joins base and test rows on (chunk, pos); both sides are already reduced to
-    the scored window so the shuffle carries only rows that are compared.
+    Joins base and test rows on (chunk, pos).  The scored rows are laid out by that key
+    once, which also serves to drop repeated rows, so every logit row moves a single time.
     """
-    rows = distinct_rows(scored_window(df, n_ctx))
+    rows = distinct_rows(scored_window(df, n_ctx).repartition("chunk", "pos"))
     base = rows.filter(F.col("model_tag") == base_tag).select("chunk", "pos", "token", F.col("logits").alias("lb"))
     test = rows.filter(F.col("model_tag") != base_tag).select(F.col("model_tag").alias("test_tag"), "chunk", "pos", F.col("logits").alias("lt"))
     j = test.join(base, ["chunk", "pos"])
@@ -150,12 +154,14 @@ def min_p(cands_sorted: Column, p: float, min_keep: int = 1) -> Column:
 
 
 def explode_kept(df: DataFrame, keys: list[str], arr: str, with_rank: bool = False) -> DataFrame:
-    cols = [*keys]
-    if with_rank:
-        exploded = df.select(*keys, F.posexplode(arr).alias("_r", "_c"))
-        return exploded.select(*cols, F.col("_c.id").alias("id"), (F.col("_r") + 1).cast("int").alias("rank"), F.col("_c.p").alias("p"))
-    exploded = df.select(*keys, F.explode(arr).alias("_c"))
-    return exploded.select(*cols, F.col("_c.id").alias("id"), F.col("_c.p").alias("p"))
+    """One row for each kept candidate; repeated rows count once.
+
+    Only the survivors' ids and probabilities are shuffled, never whole logit rows.
+    """
+    kept = df.select(*keys, F.transform(arr, lambda c: c["id"]).alias("_ids"), F.transform(arr, lambda c: c["p"]).alias("_ps")).dropDuplicates(keys)
+    exploded = kept.select(*keys, F.posexplode(F.arrays_zip("_ids", "_ps")).alias("_r", "_c"))
+    rank = [(F.col("_r") + 1).cast("int").alias("rank")] if with_rank else []
+    return exploded.select(*keys, F.col("_c._ids").alias("id"), *rank, F.col("_c._ps").alias("p"))
 
 
 def history_window(df: DataFrame, span: int) -> DataFrame:

@@ -63,7 +63,7 @@ def run_quality_gate(spark: SparkSession, base: str, limit: float = PPL_LIMIT) -
 
 def running_perplexity(spark: SparkSession, base: str, n_ctx: int = 128) -> DataFrame:
     """Perplexity after each chunk, in chunk order, per model."""
-    scored = L.with_nll(L.distinct_rows(L.scored_window(_logits(spark, base), n_ctx)))
+    scored = L.token_nll(L.scored_window(_logits(spark, base), n_ctx))
     per_chunk = scored.groupBy("model_tag", "chunk").agg(F.count(F.lit(1)).alias("n"), F.sum("nll").alias("s"))
     run = running_totals(per_chunk, ["model_tag"], ["chunk"], ["n", "s"], index_col="k")
     return run.select(
@@ -81,8 +81,7 @@ def strided_perplexity(spark: SparkSession, base: str, n_ctx: int = 64, stride:
     Each chunk of a model is one token sequence.  Windows start at k*stride while the
     window fits; window k scores positions [k*stride + n_ctx - stride, k*stride + n_ctx).
     """
-    rows = L.with_nll(L.distinct_rows(_logits(spark, base)))
-    rows = rows.select("model_tag", "chunk", "pos", "nll")
+    rows = L.token_nll(_logits(spark, base))
     lens = rows.groupBy("model_tag", "chunk").agg((F.max("pos") + 1).alias("len"))
     with_len = rows.join(lens, ["model_tag", "chunk"])
     # a position is scored by window k when k*stride + n_ctx - stride <= pos < k*stride + n_ctx
@@ -179,22 +178,21 @@ def decode_logprobs(min_lp: F.Column, scale: F.Column, codes: F.Column) -> F.Col
 
 
 def top_token_probs(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
-    rows = L.distinct_rows(_logits(spark, base)).select(*L.ROW_KEY, "token", A.softmax("logits").alias("probs"))
+    rows = _logits(spark, base).select(*L.ROW_KEY, "token", A.softmax("logits").alias("probs"))
     ordered = F.array_sort(F.transform("probs", lambda p, i: F.struct((-p).alias("k"), i.cast("int").alias("id"), p.alias("p"))))
     top = F.transform(F.slice(ordered, 1, n), lambda s: F.struct(s["id"].alias("id"), s["p"].alias("p")))
     p_tok = F.element_at("probs", F.col("token") + 1)
-    return rows.select(
+    return L.distinct_rows(rows.select(
         *L.ROW_KEY,
         top.alias("top"),
         p_tok.alias("p_token"),
         A.let(p_tok, lambda pt: F.size(F.filter("probs", lambda p: p > pt)) + 1).cast("int").alias("rank_token"),
-    )
+    ))
 
 
 def greedy_token(spark: SparkSession, base: str) -> DataFrame:
-    rows = L.distinct_rows(_logits(spark, base))
     g = A.argmax("logits")
-    return rows.select(*L.ROW_KEY, g.alias("greedy"), (g == F.col("token")).alias("hit"))
+    return L.distinct_rows(_logits(spark, base).select(*L.ROW_KEY, g.alias("greedy"), (g == F.col("token")).alias("hit")))
 
 
 def temperature_softmax(spark: SparkSession, base: str, t: float = 0.7) -> DataFrame:
@@ -224,7 +222,7 @@ def dynamic_temperature(spark: SparkSession, base: str, t: float = 0.8, spread:
 
 
 def _cands(spark: SparkSession, base: str) -> DataFrame:
-    return L.distinct_rows(_logits(spark, base)).select(*L.ROW_KEY, "token", A.candidates("logits").alias("c"))
+    return _logits(spark, base).select(*L.ROW_KEY, "token", A.candidates("logits").alias("c"))
 
 
 def _stage(df: DataFrame, keep: list[str], steps) -> DataFrame:
@@ -292,7 +290,7 @@ def typical_filter(spark: SparkSession, base: str, p: float = 0.9, min_keep: int
 
 
 def top_n_sigma_filter(spark: SparkSession, base: str, n: float = 1.0) -> DataFrame:
-    rows = L.distinct_rows(_logits(spark, base))
+    rows = _logits(spark, base)
     sigma = A.pop_stddev("logits")
     mx = F.array_max("logits").cast("double")
     rows = rows.select(*L.ROW_KEY, A.candidates("logits").alias("c"), (mx - F.lit(n) * sigma).alias("cut"))
@@ -317,7 +315,7 @@ def xtc_filter(spark: SparkSession, base: str, threshold: float = 0.1, probabili
         F.col("affected") & (F.size("above") >= 2),
         A.let(F.col("survivor"), lambda sv: F.filter("s", lambda c: (c["p"] < F.lit(threshold)) | (c["id"] == sv))),
     ).otherwise(F.col("s"))
-    rows = rows.select(*L.ROW_KEY, "affected", kept.alias("kept"))
+    rows = L.distinct_rows(rows.select(*L.ROW_KEY, "affected", kept.alias("kept")))
     out = rows.select(*L.ROW_KEY, "affected", F.explode("kept").alias("_c"))
     return out.select(*L.ROW_KEY, F.col("_c.id").alias("id"), F.col("_c.p").alias("p"), "affected")
 
@@ -382,7 +380,7 @@ def seeded_token_draw(spark: SparkSession, base: str, seed: int = DRAW_SEED) ->
     )
     rows = rows.withColumn("pick", F.coalesce(pick, F.size("o")))
     drawn = F.element_at("o", F.col("pick"))["id"]
-    return rows.select(*L.ROW_KEY, "u", drawn.alias("drawn"), (drawn == F.col("token")).alias("hit"))
+    return L.distinct_rows(rows.select(*L.ROW_KEY, "u", drawn.alias("drawn"), (drawn == F.col("token")).alias("hit")))
 
 
 def repetition_penalties(spark: SparkSession, base: str, last_n: int = 64, repeat: float = 1.1, freq: float = 0.1, present: float = 0.2) -> DataFrame:
