@@ -64,3 +64,8 @@ def test_fingerprints_estimate_similarity(spark):
         exact = len(a & b) / len(a | b) if a | b else 1.0
         assert abs(r.like - exact) < 0.2
         assert r.text != r.other or r.like == 1
+
+
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    docs = documents(spark, [(i, f"word{i}") for i in range(3000)]).select(minhash.fingerprint(spark, F.col("text")).alias("f"))
+    assert docs.distinct().count() == 3000
