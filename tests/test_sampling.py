@@ -112,12 +112,9 @@ def test_longest_common_run(spark, base):
     rows = choices.longest_common_run(spark, base).collect()
     assert rows
     for r in rows[:300]:
-        values = r.asDict()
-        pair = [v for k, v in values.items() if k.startswith("choice")]
-        a, b = (tokens[r.task_id][c] for c in pair[:2])
-        runs = [0] * (len(b) + 1)
-        best = 0
+        a, b = tokens[r.task_id][r.choice_a], tokens[r.task_id][r.choice_b]
+        runs, best = [0] * (len(b) + 1), 0
         for x in a:
             runs = [0] + [runs[j] + 1 if x == y else 0 for j, y in enumerate(b)]
             best = max(best, *runs)
-        assert best in [v for k, v in values.items() if k not in ("task_id",) and not k.startswith("choice")]
+        assert r.run_len == best and r.similarity == (best / len(b) if b else None)
