@@ -4,9 +4,9 @@ A window without PARTITION BY (or partitioned by a handful of hot keys) sends
 every row to one task.  The helpers here instead range-partition the rows on the
 order key, checkpoint that layout to the shared checkpoint folder (so partition
 numbers stay fixed and an executor loss recomputes nothing upstream), collect
-one small summary row per (partition, group), and finish with a per-partition
+one small summary row per partition, and finish with a per-partition
 Arrow pass that adds the carried-in totals.  The driver only ever sees
-O(partitions + groups) numbers.
+two groups' numbers for each partition.
 """
 
 from __future__ import annotations
@@ -62,17 +62,22 @@ def running_totals(
     sum_cols = list(sum_cols)
     laid = range_sorted(df, [*group_cols, *order_cols], partitions)
 
-    stats = laid.groupBy(F.spark_partition_id().alias("_pid"), *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(sum_cols)]
-    ).collect()
-    stats.sort(key=lambda r: r["_pid"])
+    # only the first group of a range can go on from the range before, and only the last one can reach the next
+    sums = [F.sum(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(sum_cols)]
+    group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0).alias("all"))
+    pieces = laid.groupBy(F.spark_partition_id().alias("pid"), group.alias("g")).agg(F.count(F.lit(1)).alias("n"), *sums)
+    piece = F.struct("g", "n", *(f"s{i}" for i in range(len(sum_cols))))
+    ends = pieces.groupBy("pid").agg(F.min_by(piece, "g").alias("first"), F.max_by(piece, "g").alias("last")).orderBy("pid").collect()
+    nothing = [0] + [0.0] * len(sum_cols)
     carry: dict[int, dict[tuple, tuple]] = {}
-    totals: dict[tuple, list] = {}
-    for r in stats:
-        g = tuple(r[c] for c in group_cols)
-        before = totals.get(g, [0] + [0.0] * len(sum_cols))
-        carry.setdefault(r["_pid"], {})[g] = tuple(before)
-        totals[g] = [before[0] + r["_n"]] + [before[i + 1] + (r[f"_s{i}"] or 0.0) for i in range(len(sum_cols))]
+    group_so_far, total = None, nothing
+    for r in ends:
+        before = total if r["first"]["g"] == group_so_far else nothing
+        carry[r["pid"]] = {tuple(r["first"]["g"]) if group_cols else (): tuple(before)}
+        own = [r["last"]["n"], *(r["last"][f"s{i}"] or 0.0 for i in range(len(sum_cols)))]
+        # a range of one group adds to what came before it
+        total = [a + b for a, b in zip(before, own)] if r["first"]["g"] == r["last"]["g"] else own
+        group_so_far = r["last"]["g"]
 
     out_schema = T.StructType(
         list(laid.schema.fields)
@@ -133,42 +138,22 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact percentiles with linear interpolation at q*(n-1), per group, nulls ignored.
 
-    Rows are globally ordered by (group, value) through ``running_totals``; only
-    the two neighbouring ranks of each requested position are kept, so no group
+    Equal values are counted first, so a value that many rows share is one row.  The
+    distinct values are globally ordered by (group, value) through ``running_totals``,
+    and only the two neighbouring ranks of each requested position are kept, so no group
     is ever gathered into one task.  Returns (group..., q, value, n).  Put several
     measures in one call by unpivoting them into (measure, value) rows first.
     """
     group_cols = list(group_cols)
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = running_totals(vals, group_cols, ["_v"], index_col="_rank", partitions=partitions)
-    sizes = ranked.groupBy(*group_cols).agg(F.max("_rank").alias("n"))
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    wanted = sizes.select(*group_cols, "n", F.explode(qs).alias("q")).select(
-        *group_cols,
-        "n",
-        "q",
-        (F.col("q") * (F.col("n") - 1)).alias("_pos"),
-    )
-    wanted = wanted.select(
-        *group_cols,
-        "n",
-        "q",
-        "_pos",
-        (F.floor("_pos") + 1).cast("long").alias("_lo"),
-        (F.floor("_pos") + 2).cast("long").alias("_hi"),
-    )
-    needed = wanted.select(*group_cols, F.col("_lo").alias("_rank")).union(wanted.select(*group_cols, F.col("_hi").alias("_rank"))).distinct()
-    picked = ranked.join(needed, [*group_cols, "_rank"], "left_semi").select(*group_cols, "_rank", "_v")
-    lo = picked.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_vhi")
-    res = wanted.join(lo, [*group_cols, "_lo"], "left").join(hi, [*group_cols, "_hi"], "left")
-    frac = F.col("_pos") - F.floor("_pos")
-    return res.select(
-        *group_cols,
-        "q",
-        F.when(F.col("_vhi").isNull(), F.col("_vlo")).otherwise(F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("value"),
-        "n",
-    )
+    ranked = running_totals(vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")), group_cols, ["_v"], ["_c"], index_col="_i", partitions=partitions)
+    sizes = ranked.groupBy(*group_cols).agg(F.max("_c_cum").cast("long").alias("n"))
+    places = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
+    wanted = sizes.select(*group_cols, "n", places).withColumn("_pos", F.col("q") * (F.col("n") - 1))
+    ranks = wanted.select(*group_cols, "n", "q", "_pos", F.explode(F.array(F.floor("_pos") + 1, F.floor("_pos") + 2)).alias("_rank"))
+    held = ranked.select(*group_cols, "_v", (F.col("_c_cum") - F.col("_c")).alias("_before"), F.col("_c_cum").alias("_upto"))
+    found = held.join(ranks, group_cols).where("_rank > _before and _rank <= _upto").groupBy(*group_cols, "n", "q", "_pos").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    return found.select(*group_cols, "q", (F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))).alias("value"), "n")
 
 
 def _greedy_step(fill: np.ndarray, starts: np.ndarray, x: int, budget: int) -> None:
