@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import collapse_ws, strip_ws
@@ -83,18 +83,37 @@ def split_order(seed: int) -> F.Column:
     return F.md5(F.concat_ws("|", F.col("rec_id").cast("string"), F.lit(str(seed))))
 
 
+def test_size(n: int, fraction: float = TEST_FRACTION) -> int:
+    return math.floor(fraction * n + 0.5)
+
+
+def split_limit(keyed: DataFrame, n_test: int) -> Row | None:
+    """The last of the n_test smallest (key, rec_id) pairs.
+
+    Keys are hashes, so counting them by their first digits leaves one small part to sort.
+    """
+    if not n_test:
+        return None
+    start = F.substring("key", 1, 4)
+    before = 0
+    for part, n in sorted(keyed.groupBy(start).count().collect()):
+        if before + n >= n_test:
+            break
+        before += n
+    return keyed.where(start == part).orderBy("key", "rec_id").limit(n_test - before).agg(F.max(F.struct("key", "rec_id"))).first()[0]
+
+
 def seeded_split(df: DataFrame, fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``split``: exactly round(fraction * n) rows are 'test', chosen by the seeded order key.
+    """Add ``split``: round(fraction * n) rows are 'test', those with the smallest seeded order keys.
 
-    The order key is a pure function of (seed, rec_id); the rank is computed by a
-    range-partitioned ordered scan, so no single task sees all rows.
+    The key is a pure function of (seed, rec_id), so every row compares its own with
+    the largest one that belongs to the test rows; nothing is sorted or joined as a whole.
     """
-    keyed = df.select("rec_id", split_order(seed).alias("_k"))
-    ranked = running_totals(keyed, [], ["_k", "rec_id"], index_col="_rank")
-    n = keyed.count()
-    n_test = int(math.floor(fraction * n + 0.5))
-    labels = ranked.select("rec_id", F.when(F.col("_rank") <= n_test, "test").otherwise("train").alias("split"))
-    return df.join(labels, "rec_id")
+    key = split_order(seed)
+    keyed = df.select(key.alias("key"), "rec_id")
+    last = split_limit(keyed, test_size(keyed.count(), fraction))
+    is_test = F.lit(False) if last is None else F.struct(key.alias("key"), "rec_id") <= F.struct(F.lit(last["key"]).alias("key"), F.lit(last["rec_id"]).cast("bigint").alias("rec_id"))
+    return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def training_split(spark: SparkSession, base: str, fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
@@ -165,8 +184,8 @@ def train_step_plan(
 
 def learning_rate_table(spark: SparkSession, base: str, peak: float = 2e-4, warmup_ratio: float = 0.1, epochs: int = 3, per_step: int = 8) -> DataFrame:
     """Linear-with-warm-up and cosine learning rate for every optimiser step of the plan."""
-    split = training_split(spark, base)
-    n_train = split.filter(F.col("split") == "train").count()
+    n = read_table(spark, base, "instructions").count()
+    n_train = n - test_size(n)
     total = epochs * (n_train // per_step)
     warm = math.ceil(warmup_ratio * total)
     steps = spark.range(1, total + 1).select(F.col("id").cast("int").alias("step"))

@@ -1,11 +1,8 @@
 """Retrieval jobs: folder scan, chunking, vector index, normalisation, top-k search, prompts.
 
-Exact top-k search compares every query with every document, but never as
-rows: document partitions are scored against a size-checked batch of query
-vectors with numpy products per Arrow batch, each partition keeps only its
-own k best per query, and a final per-query merge picks the global k best.
-When the queries do not fit the broadcast budget they are processed in several
-batches, each a separate pass over the documents.
+Exact top-k search compares every query with every document, but never as rows:
+both are dealt into blocks, a task scores one pair of blocks with numpy and keeps the
+k best per query, and a final merge per query picks the overall k best.
 """
 
 from __future__ import annotations
@@ -29,7 +26,7 @@ TAKEN_SUFFIXES = ("txt", "pdf")
 CHUNK_BYTES = 64
 TOP_K = 5
 QUERY_MODULUS = 10
-BROADCAST_BUDGET = 64 * 1024 * 1024
+QUERY_BLOCK, DOC_BLOCK = 2048, 65536
 MAXABS_TARGET = 32760.0
 SPLIT_SIZE = 500
 SPLIT_OVERLAP = 100
@@ -193,63 +190,48 @@ def vector_normalize(spark: SparkSession, base: str) -> DataFrame:
 HITS_SCHEMA = "query_id long, doc_id long, similarity double"
 
 
-def _partition_topk(queries: np.ndarray, qids: np.ndarray, k: int):
-    """Per Arrow batch of documents: each query's k best, scored one query at a time.
+def _best_in_blocks(k: int):
+    """Per block of queries and block of documents: each query's k best, the smaller doc_id among equals.
 
-    Scoring per query keeps every similarity independent of how queries are batched.
+    Rows are multiplied one by one, so a similarity doesn't depend on the rest of its block.
     """
-    qn = np.linalg.norm(queries, axis=1)
-
-    def score(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            docs = np.vstack(pdf["embedding"].to_numpy()).astype(np.float64)
-            dids = pdf["vec_id"].to_numpy(dtype=np.int64)
-            dn = np.linalg.norm(docs, axis=1)
-            dots = np.vstack([docs @ queries[i] for i in range(len(qids))])
-            denom = np.outer(qn, dn)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                sims = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
-            both_zero = np.outer(qn == 0, dn == 0)
-            sims[both_zero] = 1.0
-            take = min(k, len(dids))
-            out_q, out_d, out_s = [], [], []
-            for i in range(len(qids)):
-                order = np.lexsort((dids, -sims[i]))[:take]
-                out_q.append(np.full(take, qids[i], dtype=np.int64))
-                out_d.append(dids[order])
-                out_s.append(sims[i, order])
-            yield pd.DataFrame({"query_id": np.concatenate(out_q), "doc_id": np.concatenate(out_d), "similarity": np.concatenate(out_s)})
+
+    def score(queries: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+        hits = []
+        if len(docs):
+            vectors = np.vstack(docs["embedding"].to_numpy()).astype(np.float64)
+            ids = docs["vec_id"].to_numpy(dtype=np.int64)
+            lengths = np.linalg.norm(vectors, axis=1)
+            for query_id, query in zip(queries["vec_id"], queries["embedding"]):
+                query = np.asarray(query, dtype=np.float64)
+                length = np.linalg.norm(query)
+                both = lengths * length
+                similarity = np.where(both > 0, np.einsum("ij,j->i", vectors, query) / np.where(both > 0, both, 1.0), 0.0)
+                if length == 0:
+                    similarity[lengths == 0] = 1.0
+                reach = np.partition(similarity, -k)[-k] if k < len(ids) else -np.inf
+                near = np.flatnonzero(~(similarity < reach))
+                near = near[np.lexsort((ids[near], -similarity[near]))[:k]]
+                hits.append(pd.DataFrame({"query_id": query_id, "doc_id": ids[near], "similarity": similarity[near]}))
+        return pd.concat(hits) if hits else pd.DataFrame({"query_id": [], "doc_id": [], "similarity": []})
 
     return score
 
 
-def topk_search(queries: DataFrame, docs: DataFrame, k: int = TOP_K, budget: int = BROADCAST_BUDGET) -> DataFrame:
+def topk_search(queries: DataFrame, docs: DataFrame, k: int = TOP_K, query_block: int = QUERY_BLOCK, doc_block: int = DOC_BLOCK) -> DataFrame:
     """(query_id, rank, doc_id, similarity): the k most cosine-similar documents per query.
 
-    ``queries`` and ``docs`` hold (vec_id, embedding).  Query vectors are shipped
-    to the document partitions in batches whose byte size is checked against
-    ``budget``; ties go to the smaller doc_id.
+    ``queries`` and ``docs`` hold (vec_id, embedding).  Both are dealt into blocks of
+    bounded size, and each pair of blocks is scored by one task, which keeps k documents
+    per query.  No vector passes the driver.  Ties go to the smaller doc_id.
     """
-    spark = queries.sparkSession
-    sizes = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("dim")).first()
-    n, dim = int(sizes["n"] or 0), int(sizes["dim"] or 0)
-    if n == 0:
-        return spark.createDataFrame([], "query_id long, rank int, doc_id long, similarity double")
-    batches = max(1, math.ceil(n * max(dim, 1) * 8 / budget))
-    docs = docs.select("vec_id", "embedding")
-    parts = []
-    for b in range(batches):
-        part = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(batches)) == b) if batches > 1 else queries
-        pdf = part.select("vec_id", "embedding").toPandas()
-        if pdf.empty:
-            continue
-        q = np.vstack(pdf["embedding"].to_numpy()).astype(np.float64)
-        parts.append(docs.mapInPandas(_partition_topk(q, pdf["vec_id"].to_numpy(dtype=np.int64), k), HITS_SCHEMA))
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
+    n_query, n_doc = max(1, math.ceil(queries.count() / query_block)), max(1, math.ceil(docs.count() / doc_block))
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = queries.select("vec_id", "embedding", own(n_query).alias("query_block"), each(n_doc).alias("doc_block"))
+    held = docs.select("vec_id", "embedding", own(n_doc).alias("doc_block"), each(n_query).alias("query_block"))
+    blocks = ["query_block", "doc_block"]
+    hits = asked.groupBy(*blocks).cogroup(held.groupBy(*blocks)).applyInPandas(_best_in_blocks(k), HITS_SCHEMA)
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("doc_id"))
     ranked = hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "similarity")

@@ -89,7 +89,7 @@ def test_topk_in_several_query_batches_equals_one_batch(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     q, d = retrieval._query_split(spark, base)
     one = sorted(tuple(r) for r in retrieval.topk_search(q, d, 5).collect())
-    many = sorted(tuple(r) for r in retrieval.topk_search(q, d, 5, budget=2048).collect())
+    many = sorted(tuple(r) for r in retrieval.topk_search(q, d, 5, query_block=7, doc_block=40).collect())
     assert one == many
 
 
