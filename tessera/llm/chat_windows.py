@@ -31,9 +31,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)({CONTROL})", "$1$2$3")
 
 
+#: Scripts that are written without spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Hangul", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+
+
 def text_tokens(text: Column) -> Column:
-    """Words, numbers and single other characters: a close stand-in for a tokenizer."""
-    return F.regexp_count(text, F.lit(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]"))
+    """A stand-in for a tokenizer: up to eight letters or three digits count as one, and so does any other character.
+
+    In scripts without spaces every letter counts, so a text can't hide its length in one long word.
+    """
+    return F.regexp_count(text, F.lit(rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]{{1,8}}|\p{{N}}{{1,3}}|\S"))
 
 
 def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens=text_tokens) -> DataFrame:

@@ -32,6 +32,7 @@ DEPTH = TOP_DEPTH + len(STEPS)
 CONTEXTS = 1 << (TOP_DEPTH * CLASS_BITS)
 END = 255  # never a byte of UTF-8: stands after each text, and before it as context
 BLOCK_BYTES = 12 << 20
+BLOCKS_A_SLICE = 3
 
 # Keys of words and contexts are 64-bit numbers, spread evenly, with the lowest bit left free.
 ROOT_SHIFT = np.uint64(64 - TOP_DEPTH * CLASS_BITS)
@@ -243,7 +244,6 @@ def score_documents(docs: DataFrame, training: Column, text: str = "text") -> Da
     checkpoint_root(spark)
     docs = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     table = spark.sparkContext.broadcast(train(docs.where("training").select("text")))
-    n_slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")), CONTEXTS)
 
     def packed(number: int, held: list[tuple]) -> pa.RecordBatch:
         ids, learns, texts, lengths = zip(*held)
@@ -273,6 +273,8 @@ def score_documents(docs: DataFrame, training: Column, text: str = "text") -> Da
             yield packed(number, held)
 
     blocks = docs.mapInArrow(pack, "block bigint, doc_ids array<bigint>, learns binary, ends binary, texts binary").checkpoint()
+    # a task answers for a slice of all blocks' keys, so there are more slices the more blocks there are
+    n_slices = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_A_SLICE), CONTEXTS)
     cuts = np.array([((i * CONTEXTS) // n_slices) << int(ROOT_SHIFT) for i in range(1, n_slices)], dtype=np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

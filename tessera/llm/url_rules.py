@@ -61,17 +61,40 @@ def url_tokens(host: str, path: str) -> set[str]:
     return {t.translate(LOWER) for t in TOKEN.findall(host + path)}
 
 
+MAX_RULES = 5_000_000
+
+
+def read_rules(rules: DataFrame) -> list[UrlRule]:
+    """Listed rules from a table (verdict, host, path), such as a published block list; a null path is all of the host.
+
+    The list goes to every executor, so it may hold MAX_RULES at most.
+    """
+    rows = rules.select("verdict", "host", F.coalesce("path", F.lit("/")).alias("path")).where("host <> ''").distinct().limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} rules")
+    return [listed_rule(r.verdict, r.host.translate(LOWER), r.path) for r in rows]
+
+
 class RuleIndex:
+    """Rules by their rarest token; a rule's expression is compiled when a URL first fetches it."""
+
     def __init__(self, rules: Sequence[UrlRule], counts: dict[str, int]):
-        self.rules: dict[str, list[tuple[UrlRule, re.Pattern]]] = {}
+        self.rules: dict[str, list[UrlRule]] = {}
+        self.compiled: dict[str, re.Pattern] = {}
         for rule in rules:
             key = min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default="")
-            self.rules.setdefault(key, []).append((rule, re.compile(rule.pattern)))
+            self.rules.setdefault(key, []).append(rule)
+
+    def fits(self, rule: UrlRule, url: str) -> bool:
+        pattern = self.compiled.get(rule.pattern)
+        if pattern is None:
+            pattern = self.compiled[rule.pattern] = re.compile(rule.pattern)
+        return pattern.match(url) is not None
 
     def judge(self, url: str | None, default: str) -> dict:
         """A listed rule decides before any other, and the longest one decides among them."""
         host, path = split_url(url)
-        fits = [rule for token in {"", *url_tokens(host, path)} for rule, pattern in self.rules.get(token, ()) if host and pattern.match(host + path)]
+        fits = [rule for token in {"", *url_tokens(host, path)} for rule in self.rules.get(token, ()) if host and self.fits(rule, host + path)]
         listed = max((r for r in fits if r.listed), key=lambda r: (len(r.name), r.name), default=None)
         other = min((r for r in fits if not r.listed), key=lambda r: r.name, default=None)
         decides = listed or other
@@ -91,6 +114,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", def
 
     `rule` names the longest listed rule that fits, `pattern` the first other rule.
     A null URL, or one without `://`, has an empty host and path and the default verdict.
+    A column named `url_verdict` is replaced.
     """
     ship_package(pages.sparkSession)
     counts = token_counts(pages, url, {t for rule in rules for t in rule.tokens}) if rules else {}

@@ -59,3 +59,9 @@ def test_real_conversations(spark, sf001):
     turns = spark.read.parquet(f"{sf001}/conversations.parquet").select("conv_id", "turn", "role", "text")
     rows = cw.conversation_digests(turns).collect()
     assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in rows} == expected(map(tuple, turns.collect()))
+
+
+def test_tokens_of_all_scripts(spark):
+    texts = {"two words": 2, "internationalisation": 3, "中文字" * 100: 300, "ภาษาไทย": 7, "12345 a1": 4, " \n": 0, "it's": 3, "": 0}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", cw.text_tokens(F.col("t")).alias("n")).collect()
+    assert {r.t: r.n for r in rows} == texts

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from tessera.llm import quality, queries, url_rules
@@ -50,3 +52,20 @@ def test_index_equals_trying_every_rule(spark):
     assert verdicts[None] == (None, "allow")
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
     assert url_rules.judge_urls(pages, []).count() == len(URLS)
+
+
+def test_a_long_list_equals_looking_up_every_ending_of_the_host(spark):
+    # made up for the test: 30,000 rules for hosts and some of their folders
+    rng = random.Random(8)
+    names = [f"site{i}" for i in range(4000)]
+    listed = {(f"{rng.choice(names)}.{rng.choice(['org', 'com', 'co.uk'])}", rng.choice(["/", "/a/", "/a/b", "/c"])): rng.choice(["allow", "block"]) for _ in range(30_000)}
+    rules = url_rules.read_rules(spark.createDataFrame([(v, h.upper(), None if p == "/" else p) for (h, p), v in listed.items()], "verdict string, host string, path string"))
+    assert len(rules) == len(listed)
+    urls = [f"http://{rng.choice(['', 'www.', 'my'])}{rng.choice(names)}.{rng.choice(['org', 'com', 'co.uk'])}{rng.choice(['', '/', '/a/', '/a/bc?x', '/cd', '/x'])}" for _ in range(3000)]
+    rows = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    for r in rows:
+        host, path = url_rules.split_url(r.url)
+        parts = host.split(".")
+        fits = [(len(h + p), h + p, v) for i in range(len(parts)) for p in ("/", "/a/", "/a/b", "/c") for h in [".".join(parts[i:])] if (v := listed.get((h, p))) and path.startswith(p)]
+        best = max(fits, default=(0, None, "allow"))
+        assert (r.url_verdict.rule, r.url_verdict.verdict) == best[1:], r.url
