@@ -31,7 +31,7 @@ STEPS = (3 * TOP_DEPTH + 8, 8, 8, 7)  # bits that each longer context adds; the
 DEPTH = TOP_DEPTH + len(STEPS)
 CONTEXTS = 1 << (TOP_DEPTH * CLASS_BITS)
 END = 255  # never a byte of UTF-8: stands after each text, and before it as context
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 9 << 20
 BLOCKS_A_SLICE = 3
 
 # Keys of words and contexts are 64-bit numbers, spread evenly, with the lowest bit left free.
