@@ -65,4 +65,6 @@ def test_tool_calls_in_every_format(spark):
         expected = ("python", "print(1)") if name == "llama_3_code" else ("f", ARGS)
         assert r.format == name and {tuple(c) for c in r.calls} == {expected}
         assert len(r.calls) == (2 if name in ("hermes", "mistral_nemo", "functionary_v3_2") else 1)
+    logged = chat.tool_call_extraction(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).collect()
+    assert logged and all(r.format == "generic" and r.name and r.arguments.startswith("{") for r in logged)
     assert found["hermes"].content == "Let me see." and found["firefunction_v2"].content == "Wait" and found["generic"].content == ""
