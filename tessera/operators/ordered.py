@@ -138,22 +138,42 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact percentiles with linear interpolation at q*(n-1), per group, nulls ignored.
 
-    Equal values are counted first, so a value that many rows share is one row.  The
-    distinct values are globally ordered by (group, value) through ``running_totals``,
-    and only the two neighbouring ranks of each requested position are kept, so no group
+    Rows are globally ordered by (group, value) through ``running_totals``; only
+    the two neighbouring ranks of each requested position are kept, so no group
     is ever gathered into one task.  Returns (group..., q, value, n).  Put several
     measures in one call by unpivoting them into (measure, value) rows first.
     """
     group_cols = list(group_cols)
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = running_totals(vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")), group_cols, ["_v"], ["_c"], index_col="_i", partitions=partitions)
-    sizes = ranked.groupBy(*group_cols).agg(F.max("_c_cum").cast("long").alias("n"))
-    places = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
-    wanted = sizes.select(*group_cols, "n", places).withColumn("_pos", F.col("q") * (F.col("n") - 1))
-    ranks = wanted.select(*group_cols, "n", "q", "_pos", F.explode(F.array(F.floor("_pos") + 1, F.floor("_pos") + 2)).alias("_rank"))
-    held = ranked.select(*group_cols, "_v", (F.col("_c_cum") - F.col("_c")).alias("_before"), F.col("_c_cum").alias("_upto"))
-    found = held.join(ranks, group_cols).where("_rank > _before and _rank <= _upto").groupBy(*group_cols, "n", "q", "_pos").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    return found.select(*group_cols, "q", (F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))).alias("value"), "n")
+    ranked = running_totals(vals, group_cols, ["_v"], index_col="_rank", partitions=partitions)
+    sizes = ranked.groupBy(*group_cols).agg(F.max("_rank").alias("n"))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    wanted = sizes.select(*group_cols, "n", F.explode(qs).alias("q")).select(
+        *group_cols,
+        "n",
+        "q",
+        (F.col("q") * (F.col("n") - 1)).alias("_pos"),
+    )
+    wanted = wanted.select(
+        *group_cols,
+        "n",
+        "q",
+        "_pos",
+        (F.floor("_pos") + 1).cast("long").alias("_lo"),
+        (F.floor("_pos") + 2).cast("long").alias("_hi"),
+    )
+    needed = wanted.select(*group_cols, F.col("_lo").alias("_rank")).union(wanted.select(*group_cols, F.col("_hi").alias("_rank"))).distinct()
+    picked = ranked.join(needed, [*group_cols, "_rank"], "left_semi").select(*group_cols, "_rank", "_v")
+    lo = picked.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo")
+    hi = picked.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_vhi")
+    res = wanted.join(lo, [*group_cols, "_lo"], "left").join(hi, [*group_cols, "_hi"], "left")
+    frac = F.col("_pos") - F.floor("_pos")
+    return res.select(
+        *group_cols,
+        "q",
+        F.when(F.col("_vhi").isNull(), F.col("_vlo")).otherwise(F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("value"),
+        "n",
+    )
 
 
 def _greedy_step(fill: np.ndarray, starts: np.ndarray, x: int, budget: int) -> None:
