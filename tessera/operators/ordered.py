@@ -236,3 +236,33 @@ def greedy_batches(df: DataFrame, order_cols: Sequence[str | F.Column], size_col
             yield pdf.assign(**{batch_col: out})
 
     return laid.mapInPandas(label, out_schema)
+
+
+def greedy_cuts(df: DataFrame, order_cols: Sequence[str | F.Column], size_col: str, budget: int, cut_col: str = "cut", partitions: int | None = None) -> DataFrame:
+    """Number rows into consecutive cuts (from 1) of at most ``budget`` total size, greedily in order, for budgets of any size.
+
+    A row joins the current cut unless the cut holds a row and would pass the budget.
+    Running totals tell for every row where the next cut would start if one started
+    here.  These links are followed from the first row by doubling: each round joins
+    twice as many steps, so the rounds grow with the logarithm of the number of cuts.
+    """
+    placed = running_totals(df, [], order_cols, [size_col], "_row", "_end", partitions).checkpoint()
+    # a cut that starts at a row holds all rows that end within the budget from there
+    start = F.col(f"{size_col}_end") - F.coalesce(F.col(size_col), F.lit(0))
+    ends = placed.select(F.col(f"{size_col}_end").alias("at"), F.lit(1).alias("held"), F.lit(None).cast("long").alias("_row"))
+    limits = placed.select((start + budget).alias("at"), F.lit(0).alias("held"), "_row")
+    counted = running_totals(ends.unionByName(limits), [], ["at", F.col("held").desc()], ["held"], "_place", "_count", partitions)
+    after = F.greatest(F.col("held_count").cast("long"), F.col("_row")) + 1
+    n_rows = placed.count()
+    links = counted.where("_row is not null").select("_row", after.alias("next")).where(F.col("next") <= n_rows).checkpoint()
+
+    starts, found = placed.where("_row = 1").select("_row").checkpoint(), 0
+    while (now := starts.count()) > found:
+        found = now
+        starts = starts.union(starts.join(links, "_row").select("next")).distinct().checkpoint()
+        twice = links.select(F.col("_row").alias("next"), F.col("next").alias("then"))
+        links = links.join(twice, "next").select("_row", F.col("then").alias("next")).checkpoint()
+
+    opened = placed.join(starts.withColumn("_opens", F.lit(1)), "_row", "left")
+    numbered = running_totals(opened, [], ["_row"], ["_opens"], "_again", "_count", partitions)
+    return numbered.select(*df.columns, F.col("_opens_count").cast("long").alias(cut_col))

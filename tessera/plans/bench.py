@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import ancestor_closure
+from tessera.operators.ordered import running_totals
 from tessera.session import job_dir
 from tessera.sources.files import csv_line, sql_literal, write_lines
 from tessera.sources.tables import read_table
@@ -200,22 +201,20 @@ def human_readable_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def to_markdown(df: DataFrame, columns: list[str], order: list[str]) -> DataFrame:
-    """Render a (small, report-sized) result as markdown lines: header, rule, rows, in order.
+    """Render a result as markdown lines: header, rule, rows, in order.
 
     Widths are the maximum cell length per column (one aggregate); each line is
-    built with rpad.  Returns (line_no, line).
+    built with rpad and numbered by a running count.  Returns (line_no, line).
     """
     cells = df.select(*order, *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") for c in columns])
     widths = cells.agg(*[F.greatest(F.max(F.char_length(f"_{c}")), F.lit(len(c)), F.lit(3)).alias(c) for c in columns]).first()
     header = "| " + " | ".join(c.ljust(widths[c]) for c in columns) + " |"
     rule = "| " + " | ".join("-" * widths[c] for c in columns) + " |"
     line = F.concat(F.lit("| "), F.concat_ws(" | ", *[F.rpad(f"_{c}", widths[c], " ") for c in columns]), F.lit(" |"))
-    from pyspark.sql.window import Window
-
-    body = cells.select(line.alias("line"), *order).withColumn("line_no", F.row_number().over(Window.orderBy(*order)) + 2)
+    body = running_totals(cells.select(line.alias("line"), *order), [], [*order, "line"], index_col="row_no")
     spark = df.sparkSession
     head = spark.createDataFrame([(1, header), (2, rule)], "line_no int, line string")
-    return head.unionByName(body.select(F.col("line_no").cast("int"), "line"))
+    return head.unionByName(body.select((F.col("row_no") + 2).cast("int").alias("line_no"), "line"))
 
 
 def bench_report_render(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import arrays as A
 from tessera.operators import logits as L
+from tessera.operators.infill import infill_candidates
 from tessera.operators.ordered import exact_percentiles, running_totals
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
@@ -348,6 +349,21 @@ def sampler_chain(spark: SparkSession, base: str) -> DataFrame:
     return L.explode_kept(rows, L.ROW_KEY, "kept")
 
 
+def infill_filter(logits: DataFrame, vocab: DataFrame, top_k: int = 40, top_p: float = 0.95) -> DataFrame:
+    """Candidates for the middle of a text at every logged position, out of the likeliest ones.
+
+    ``vocab`` holds (id, piece) for each token; a null piece marks a token that ends a text.
+    Only the vocabulary goes to the driver, and only survivors are shuffled.
+    """
+    pieces = {r["id"]: r["piece"] for r in vocab.select("id", "piece").collect()}
+    ends = sorted(i for i, piece in pieces.items() if piece is None)
+    if not ends:
+        raise ValueError("the vocabulary has no token that ends a text")
+    steps = [("c1", lambda c: L.top_k(c, top_k)), ("c2", A.renormalise), ("c3", lambda c: L.top_p(c, top_p)), ("c4", lambda c: A.renormalise(_id_logit(c)))]
+    rows = _stage(logits.select(*L.ROW_KEY, A.candidates("logits").alias("c")), L.ROW_KEY, steps)
+    return L.explode_kept(rows.select(*L.ROW_KEY, infill_candidates(logits.sparkSession, F.col("c4"), pieces, ends).alias("kept")), L.ROW_KEY, "kept")
+
+
 DRAW_SEED = 1234
 
 

@@ -1,25 +1,22 @@
 """Model file catalogue jobs: tensor selection, layer report, storage types and shards.
 
 A catalogue row describes one tensor of one model file.  Jobs that only group or
-filter run as plain aggregates.  The shard split is a greedy fold in file order,
-so it runs as one grouped Arrow function per model file; the group is bounded by
-the tensors of one file, never by the number of files.
+filter run as plain aggregates.  The shard split is greedy in file order, but follows
+precomputed links between possible shard starts, so no task needs all tensors.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import greedy_cuts
 from tessera.sources.tables import read_table
 
 INCLUDE = ("ffn_",)
 EXCLUDE = ("exps",)
 SHARD_BUDGET = 4_000_000_000
 ALIGN = 32
-MODEL_KEY = "model_file"
 
 
 def _catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -89,39 +86,17 @@ def tensor_type_policy(spark: SparkSession, base: str) -> DataFrame:
     return t.select("tensor_name", "layer", "role", F.col("storage_type").alias("current_type"), chosen.alias("target_type"))
 
 
-SHARD_SCHEMA = "tensor_name string, shard int, shard_tensors int, shard_bytes bigint"
-
-
-def _greedy_shards(budget: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["data_offset", "tensor_name"], kind="stable")
-        sizes = pdf["size"].to_numpy(dtype=np.int64)
-        shard = np.empty(len(sizes), dtype=np.int32)
-        cur, used, count = 1, 0, 0
-        for i, s in enumerate(sizes.tolist()):
-            if count > 0 and used + s > budget:
-                cur, used, count = cur + 1, 0, 0
-            shard[i] = cur
-            used += s
-            count += 1
-        out = pd.DataFrame({"tensor_name": pdf["tensor_name"].to_numpy(), "shard": shard, "size": sizes})
-        agg = out.groupby("shard").agg(shard_tensors=("size", "size"), shard_bytes=("size", "sum")).reset_index()
-        out = out.merge(agg, on="shard")
-        return out[["tensor_name", "shard", "shard_tensors", "shard_bytes"]].astype({"shard_tensors": "int32", "shard_bytes": "int64"})
-
-    return fold
-
-
 def shard_assign(catalog: DataFrame, budget: int = SHARD_BUDGET) -> DataFrame:
-    """Greedy split of each model file's tensors into shards of at most ``budget`` bytes."""
+    """Greedy split of a model file's tensors, in file order, into shards of at most ``budget`` bytes."""
     size = (F.ceil(F.col("n_bytes") / ALIGN) * ALIGN).cast("long")
-    rows = catalog.select(MODEL_KEY, "tensor_name", "data_offset", size.alias("size"))
-    return rows.groupBy(MODEL_KEY).applyInPandas(_greedy_shards(budget), SHARD_SCHEMA)
+    rows = greedy_cuts(catalog.select("tensor_name", "data_offset", size.alias("size")), ["data_offset", "tensor_name"], "size", budget, "shard").checkpoint()
+    totals = rows.groupBy("shard").agg(F.count(F.lit(1)).cast("int").alias("shard_tensors"), F.sum("size").alias("shard_bytes"))
+    return rows.join(totals, "shard").select("tensor_name", F.col("shard").cast("int"), "shard_tensors", "shard_bytes")
 
 
 def shard_plan(spark: SparkSession, base: str, budget: int = SHARD_BUDGET) -> DataFrame:
-    cat = _catalog(spark, base).withColumn(MODEL_KEY, F.lit("model"))
-    return shard_assign(cat, budget)
+    """Which shard each tensor of the catalogue goes to, with the shard's size."""
+    return shard_assign(_catalog(spark, base), budget)
 
 
 def check_shards(plan: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import greedy_cuts
 from tessera.plans import tensors
 from tessera.sources.tables import read_table
 from tests.oracle import assert_same, duck
@@ -60,3 +61,22 @@ def test_type_policy_rules(spark):
             i = r["layer"]
             more = i < n_layer // 8 or i >= (n_layer * 7) // 8 or (i - n_layer // 8) % 3 == 2
             assert r["target_type"] == ("q6_K" if more else "q4_K"), name
+
+
+@pytest.mark.parametrize("budget", [1, 7, 40, 10_000])
+def test_cuts_equal_a_plain_loop(spark, budget):
+    # made up for the test: sizes with zeros and some over the small budgets
+    sizes = [(i * 37) % 11 if i % 13 else 0 for i in range(300)] + [50, 0, 0, 3]
+    expected, cut, used, held = [], 1, 0, 0
+    for size in sizes:
+        if held and used + size > budget:
+            cut, used, held = cut + 1, 0, 0
+        expected.append(cut)
+        used, held = used + size, held + 1
+    rows = spark.createDataFrame(list(enumerate(sizes)), "i int, size long")
+    assert [r.cut for r in greedy_cuts(rows, ["i"], "size", budget).orderBy("i").collect()] == expected
+
+
+def test_no_tensors_no_shards(spark):
+    nothing = spark.createDataFrame([], "tensor_name string, data_offset long, n_bytes long")
+    assert tensors.shard_assign(nothing).count() == 0
