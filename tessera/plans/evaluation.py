@@ -14,7 +14,7 @@ from tessera.functions import arrays as A
 from tessera.operators import logits as L
 from tessera.operators.infill import infill_candidates
 from tessera.operators.ordered import exact_percentiles, running_totals
-from tessera.session import ship_package
+from tessera.session import new_folder, ship_package
 from tessera.sources.tables import read_table
 
 PPL_LIMIT = 20.0
@@ -56,7 +56,7 @@ def quality_gate(spark: SparkSession, base: str, limit: float = PPL_LIMIT) -> Da
 
 def run_quality_gate(spark: SparkSession, base: str, limit: float = PPL_LIMIT) -> DataFrame:
     """The gate as a job step: returns the table, raises when any model fails."""
-    res = quality_gate(spark, base, limit).cache()
+    res = quality_gate(spark, base, limit)
     if res.filter(~F.col("passed")).limit(1).count():
         raise QualityGateError("at least one model is above the perplexity limit")
     return res
@@ -157,12 +157,11 @@ def running_kl(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ row codes and probabilities
 
 
-def logit_log_compress(spark: SparkSession, base: str) -> DataFrame:
+def coded_logits(rows: DataFrame, keys: list[str]) -> DataFrame:
     """16-bit log-probability codes per row with the row's floor and scale."""
-    rows = L.distinct_rows(_logits(spark, base)).select("row_id", A.log_softmax("logits").alias("lp"))
     mx = F.array_max("lp")
     m = F.greatest(F.array_min("lp"), mx - 16.0)
-    rows = rows.select("row_id", "lp", m.alias("min_lp"), ((mx - m) / 65535.0).alias("scale"))
+    rows = rows.select(*keys, A.log_softmax("logits").alias("lp")).select(*keys, "lp", m.alias("min_lp"), ((mx - m) / 65535.0).alias("scale"))
     params = F.struct(F.col("min_lp").alias("m"), F.col("scale").alias("d"))
     codes = A.let(
         params,
@@ -170,7 +169,12 @@ def logit_log_compress(spark: SparkSession, base: str) -> DataFrame:
             "lp", lambda x: F.when(b["d"] > 0, F.round((F.greatest(x, b["m"]) - b["m"]) / b["d"]).cast("int")).otherwise(F.lit(0))
         ),
     )
-    return rows.select("row_id", "min_lp", "scale", codes.alias("codes"))
+    return rows.select(*keys, "min_lp", "scale", codes.alias("codes"))
+
+
+def logit_log_compress(spark: SparkSession, base: str) -> DataFrame:
+    """The logged logits in 16-bit codes."""
+    return coded_logits(L.distinct_rows(_logits(spark, base)), ["row_id"])
 
 
 def decode_logprobs(min_lp: F.Column, scale: F.Column, codes: F.Column) -> F.Column:
@@ -178,6 +182,29 @@ def decode_logprobs(min_lp: F.Column, scale: F.Column, codes: F.Column) -> F.Col
     return F.transform(codes, lambda c: min_lp + scale * c.cast("double"))
 
 
+def write_logit_log(logits: DataFrame, folder: str) -> None:
+    """Keep logits for later comparisons: a quarter or less of their size, with a folder for each model.
+
+    ``folder`` must be new.  Repeated rows are dropped when the log is used.
+    """
+    keys = ["model_tag", "chunk", "pos", "token"]
+    coded_logits(logits.select(*keys, "logits"), keys).write.partitionBy("model_tag").parquet(folder)
+
+
+def read_logit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """(model_tag, chunk, pos, token, logits) of a kept log; its log-probabilities serve as logits."""
+    logits = decode_logprobs(F.col("min_lp"), F.col("scale"), F.col("codes"))
+    return spark.read.parquet(folder).select(F.col("model_tag").cast("string"), "chunk", "pos", "token", logits.alias("logits"))
+
+
+def stored_log_divergence(spark: SparkSession, base: str, out_dir: str | None = None, base_tag: str = "f16") -> DataFrame:
+    """Whole job: keep the reference model's log, then compare the other models with the kept log instead of a new run."""
+    out_dir = out_dir or new_folder(spark, "stored-logits")
+    fresh = _logits(spark, base).select(*L.ROW_KEY, "token", A.to_double("logits").alias("logits"))
+    write_logit_log(fresh.where(F.col("model_tag") == base_tag), f"{out_dir}/log")
+    return L.kl_summary(L.kl_rows(read_logit_log(spark, f"{out_dir}/log").unionByName(fresh.where(F.col("model_tag") != base_tag)), base_tag))
+
+
 def top_token_probs(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     rows = _logits(spark, base).select(*L.ROW_KEY, "token", A.softmax("logits").alias("probs"))
     ordered = F.array_sort(F.transform("probs", lambda p, i: F.struct((-p).alias("k"), i.cast("int").alias("id"), p.alias("p"))))

@@ -57,6 +57,51 @@ def tensor_catalog_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# What the parts of standard tensor names stand for.
+TENSOR_WORDS = {
+    "token_embd": "Token embedding",
+    "pos_embd": "Position embedding",
+    "output_norm": "Output normalization",
+    "output": "Output",
+    "attn_norm": "Attention normalization",
+    "attn_norm_2": "Attention normalization",
+    "attn_qkv": "Attention query-key-value",
+    "attn_q": "Attention query",
+    "attn_k": "Attention key",
+    "attn_v": "Attention value",
+    "attn_output": "Attention output",
+    "ffn_norm": "Feed-forward network normalization",
+    "ffn_up": 'Feed-forward network "up"',
+    "ffn_gate": 'Feed-forward network "gate"',
+    "ffn_down": 'Feed-forward network "down"',
+    "ffn_gate_inp": "Expert-routing layer for the Feed-forward network in Mixture of Expert models",
+    "ffn_gate_exp": 'Feed-forward network "gate" layer per expert in Mixture of Expert models',
+    "ffn_down_exp": 'Feed-forward network "down" layer per expert in Mixture of Expert models',
+    "ffn_up_exp": 'Feed-forward network "up" layer per expert in Mixture of Expert models',
+    "ssm_in": "State space model input projections",
+    "ssm_conv1d": "State space model rolling/shift",
+    "ssm_x": "State space model selective parametrization",
+    "ssm_a": "State space model state compression",
+    "ssm_d": "State space model skip connection",
+    "ssm_dt": "State space model time step",
+    "ssm_out": "State space model output projection",
+    "blk": "Block",
+    "enc": "Encoder",
+    "dec": "Decoder",
+}
+
+
+def name_in_words(name: Column) -> Column:
+    """A dotted tensor name spelled out with capitals; parts without a known meaning stay as they are."""
+    words = F.create_map(*(F.lit(x) for part, meaning in TENSOR_WORDS.items() for x in (part, meaning.title())))
+    return F.array_join(F.transform(F.split(name, r"\."), lambda w: F.coalesce(words[F.lower(F.trim(w))], F.initcap(w))), " ")
+
+
+def tensor_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Every tensor with its name in words, for reports that people read."""
+    return _catalog(spark, base).select("tensor_name", name_in_words(F.col("tensor_name")).alias("label"), "storage_type", "n_elements")
+
+
 # Storage type rules of the 4-bit medium mix: the value projection and the
 # feed-forward down projection get 6-bit storage in the first and last eighth of
 # the layers and in every third layer between; the output matrix gets 6-bit;

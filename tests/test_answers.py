@@ -1,7 +1,8 @@
-"""Answer prompts, infill candidates and rendered tables against plain expectations."""
+"""Answer prompts, infill candidates, kept logs and rendered tables against plain expectations."""
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -65,3 +66,14 @@ def test_markdown_lines(spark):
     rows = spark.createDataFrame([("b", 10), ("a", None), ("b", 10)], "name string, n int")
     lines = [r.line for r in bench.to_markdown(rows, ["name", "n"], ["name"]).orderBy("line_no").collect()]
     assert lines == ["| name | n   |", "| ---- | --- |", "| a    |     |", "| b    | 10  |", "| b    | 10  |"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_kept_log_gives_the_same_divergence(spark, folder, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    exact = {r.test_tag: r for r in evaluation.kl_divergence_summary(spark, base).collect()}
+    kept = {r.test_tag: r for r in evaluation.stored_log_divergence(spark, base, str(tmp_path)).collect()}
+    assert exact and set(kept) == set(exact)
+    for tag, row in exact.items():
+        assert kept[tag].n == row.n and kept[tag].mean_kld == pytest.approx(row.mean_kld, abs=1e-4)
+        assert kept[tag].ppl_base == pytest.approx(row.ppl_base, rel=1e-3) and kept[tag].ppl_test == pytest.approx(row.ppl_test, rel=1e-9)

@@ -80,3 +80,9 @@ def test_cuts_equal_a_plain_loop(spark, budget):
 def test_no_tensors_no_shards(spark):
     nothing = spark.createDataFrame([], "tensor_name string, data_offset long, n_bytes long")
     assert tensors.shard_assign(nothing).count() == 0
+
+
+def test_names_in_words(spark):
+    names = ["blk.7.ffn_up.weight", "output.weight", "blk.0.attn_q.bias", "my_part.scale", None]
+    rows = spark.createDataFrame([(n,) for n in names], "n string").select(tensors.name_in_words(F.col("n"))).collect()
+    assert [r[0] for r in rows] == ['Block 7 Feed-Forward Network "Up" Weight', "Output Weight", "Block 0 Attention Query Bias", "My_part Scale", None]

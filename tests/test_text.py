@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.text import instructed, one_line
 from tessera.plans import reports, retrieval, text
 from tests.oracle import assert_same, duck
 
@@ -90,3 +91,10 @@ def test_word_normalize(spark):
     # made up for the test: accented words with punctuation and a control character
     df = spark.createDataFrame([("Héllo, Wörld!\u0007 Ça va?",)], "t string")
     assert df.select(text.normalize_words(F.col("t"))).first()[0] == ["hello", ",", "world", "!", "ca", "va", "?"]
+
+
+def test_answers_on_one_line_and_instructions(spark):
+    rows = spark.createDataFrame([(" a\r\nb\n\nc \n",), (None,)], "t string")
+    found = rows.select(one_line(F.col("t")), instructed(F.col("t")), instructed(F.lit("q"), "Find it")).collect()
+    assert tuple(found[0]) == ("a b  c", "<|embed|>\n a\r\nb\n\nc \n", "<|user|>\nFind it\n<|embed|>\nq")
+    assert found[1][0] is None and found[1][1] is None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -169,3 +170,21 @@ def test_packed_rows(spark, folder):
         fills = sorted(sum(r.lengths) for r in mine)
         assert len({r.pack for r in mine}) == len(mine) and fills[-1] <= 1024 and (len(fills) < 2 or fills[0] + fills[1] > 1024)
     assert all(r.token_ids == [t for i in r.rec_ids for t in records[i].token_ids] and r.lengths == [len(records[i].token_ids) for i in r.rec_ids] for r in rows)
+
+
+def test_usage_counts_all_tokens_of_the_corpus(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    expected = Counter(i for r in tokens.corpus_tokenize(spark, base).collect() for i in r.token_ids)
+    rows = tokens.vocabulary_usage(spark, base).collect()
+    assert len(rows) == duck(base).sql("SELECT count(*) FROM vocab_tokens").fetchall()[0][0]
+    assert {r.token_id: r.n_uses for r in rows if r.n_uses} == expected and any(r.n_uses == 0 for r in rows)
+
+
+def test_listed_tokens_and_ends(spark):
+    coded = spark.createDataFrame([(1, [5, 7, 5]), (2, []), (3, [1, 7, 2])], "doc long, token_ids array<int>")
+    vocabulary = spark.createDataFrame([(5, "a", "normal"), (7, "b", "normal")], "token_id int, piece string, kind string")
+    listed = tokens.list_tokens(coded, vocabulary).orderBy("doc", "place").collect()
+    assert [tuple(r) for r in listed[:3]] == [(1, 0, 5, "a", "normal"), (1, 1, 7, "b", "normal"), (1, 2, 5, "a", "normal")]
+    assert len(listed) == 6 and listed[3].piece is None
+    ends = coded.orderBy("doc").select(tokens.with_ends(coded.token_ids, 1, 2)).collect()
+    assert [r[0] for r in ends] == [[1, 5, 7, 5, 2], [1, 2], [1, 7, 2]]
