@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.graph import ancestor_closure
 from tessera.operators.ordered import running_totals
-from tessera.session import job_dir
+from tessera.session import new_folder
 from tessera.sources.files import csv_line, sql_literal, write_lines
 from tessera.sources.tables import read_table
 
@@ -338,7 +338,7 @@ def export_runs(runs: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 
 def bench_result_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Whole job: all benchmark runs as files for other tools, and what these files give back."""
-    out_dir = out_dir or job_dir(spark, "bench_result_export", base)
+    out_dir = out_dir or new_folder(spark, "bench_result_export")
     shown = ("run_id", "build_commit", "model_type", "cpu_info", "gpu_info", "n_threads", "flash_attn", "n_prompt", "n_gen", "avg_ts")
     formats = [read.select(F.lit(name).alias("format"), *shown) for name, read in export_runs(_runs(spark, base), out_dir).items()]
     return formats[0].unionByName(formats[1]).unionByName(formats[2])

@@ -25,13 +25,13 @@ def import_instructions(spark: SparkSession, files: str, out_dir: str) -> DataFr
     """Whole job: read instruction records from JSON files and write the `records` table for the training jobs.
 
     Broken records and ones without instruction or output go to the `rejected` table
-    with their text and a reason.  A rerun overwrites both.
+    with their text and a reason.  Neither table may exist in ``out_dir`` yet.
     """
     read = read_json_records(spark, files, INSTRUCTION_RECORD)
     reason = F.when(F.col("broken"), "broken record").when(F.col("instruction").isNull(), "no instruction").when(F.col("output").isNull(), "no output")
     read = read.withColumn("reason", reason)
-    read.where("reason is not null").select("raw", "reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    read.where("reason is null").drop("raw", "broken", "reason").write.mode("overwrite").parquet(f"{out_dir}/records")
+    read.where("reason is not null").select("raw", "reason").write.parquet(f"{out_dir}/rejected")
+    read.where("reason is null").drop("raw", "broken", "reason").write.parquet(f"{out_dir}/records")
     return spark.read.parquet(f"{out_dir}/records")
 
 
@@ -58,7 +58,7 @@ def import_cloze_tasks(spark: SparkSession, file: str, out_dir: str) -> DataFram
     lines = lines.withColumns({"sentence": sentence, "answer": F.regexp_extract("answer", r"^\s*([+-]?\d+)", 1).try_cast("int")})
     reason = F.when(~F.col("whole"), "fewer than five fields").when(~F.contains("sentence", F.lit("_")), "no gap").when(~F.coalesce(F.col("answer").isin(1, 2), F.lit(False)), "no answer")
     lines = lines.withColumn("reason", reason)
-    lines.where("reason is not null").select("value", "reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    lines.where("reason is not null").select("value", "reason").write.parquet(f"{out_dir}/rejected")
     gap = F.instr("sentence", "_")
     return lines.where("reason is null").select(
         F.col("index").try_cast("bigint").alias("index"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import collapse_ws, strip_ws
 from tessera.operators.ordered import running_totals
-from tessera.session import job_dir
+from tessera.session import new_folder
 from tessera.sources.tables import read_table
 
 # Prompt templates per model family, in lookup order; {CATEGORY}, {INPUT} and
@@ -124,19 +124,19 @@ def training_split(spark: SparkSession, base: str, fraction: float = TEST_FRACTI
 def instruction_training_text(spark: SparkSession, base: str, model_name: str = DEFAULT_MODEL, out_dir: str | None = None) -> DataFrame:
     """Whole job: render records with the family template, reject incomplete ones, split and write.
 
-    Writes ``train``, ``test`` and ``rejected`` tables under ``out_dir`` (overwritten on
-    rerun) and returns the written training text table read back.
+    Writes ``train``, ``test`` and ``rejected`` tables under ``out_dir`` (a new
+    folder for each run) and returns the written training text table read back.
     """
     family = template_family(model_name)
     rec = read_table(spark, base, "instructions")
-    out_dir = out_dir or job_dir(spark, "instruction_training_text", base)
+    out_dir = out_dir or new_folder(spark, "instruction_training_text")
     bad = F.when(F.col("instruction").isNull(), F.lit("null instruction")).when(F.col("output").isNull(), F.lit("null output"))
     rec = seeded_split(rec).withColumn("reject_reason", bad)  # the same split as in training_split, whatever is rejected
     rejected = rec.filter(F.col("reject_reason").isNotNull()).select("rec_id", "source_file", "line_no", "reject_reason")
     good = rec.filter(F.col("reject_reason").isNull())
     split = good.select("rec_id", "category", render_instruction(good, family).alias("text"), "split")
-    split.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/text")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    split.write.partitionBy("split").parquet(f"{out_dir}/text")
+    rejected.write.parquet(f"{out_dir}/rejected")
     return spark.read.parquet(f"{out_dir}/text").select("rec_id", "category", "text", "split")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.arrays import let, normalize
 from tessera.operators.ordered import running_totals
-from tessera.session import job_dir, ship_package
+from tessera.session import new_folder, ship_package
 from tessera.sources.tables import read_table
 
 TAKEN_SUFFIXES = ("txt", "pdf")
@@ -79,8 +79,8 @@ def folder_scan(files: DataFrame, pdf_text: Callable[[Column], Column] | None =
 def rag_folder_scan(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Scan the document table; skipped files are written with their reason next to the job output."""
     taken, skipped = folder_scan(read_table(spark, base, "source_files"))
-    out_dir = out_dir or job_dir(spark, "rag_folder_scan", base)
-    skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped")
+    out_dir = out_dir or new_folder(spark, "rag_folder_scan")
+    skipped.write.parquet(f"{out_dir}/skipped")
     return taken
 
 
@@ -125,8 +125,8 @@ def chunk_table(taken: DataFrame, limit: int = CHUNK_BYTES) -> DataFrame:
 def rag_chunk_files(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Whole job: scan, chunk by lines and write the chunk table; returns the written table."""
     taken, _ = folder_scan(read_table(spark, base, "source_files"))
-    out_dir = out_dir or job_dir(spark, "rag_chunk_files", base)
-    chunk_table(taken).write.mode("overwrite").parquet(f"{out_dir}/chunks")
+    out_dir = out_dir or new_folder(spark, "rag_chunk_files")
+    chunk_table(taken).write.parquet(f"{out_dir}/chunks")
     return spark.read.parquet(f"{out_dir}/chunks")
 
 
@@ -302,8 +302,8 @@ def build_index(chunks: DataFrame, embed: Callable[[Column], Column] = hashed_em
 def rag_index_build(spark: SparkSession, base: str, embed: Callable[[Column], Column] = hashed_embedding, out_dir: str | None = None) -> DataFrame:
     """Whole job: scan, chunk, embed with the given model function and write the index table."""
     taken, _ = folder_scan(read_table(spark, base, "source_files"))
-    out_dir = out_dir or job_dir(spark, "rag_index_build", base)
-    build_index(chunk_table(taken), embed).write.mode("overwrite").parquet(f"{out_dir}/index")
+    out_dir = out_dir or new_folder(spark, "rag_index_build")
+    build_index(chunk_table(taken), embed).write.parquet(f"{out_dir}/index")
     return spark.read.parquet(f"{out_dir}/index")
 
 

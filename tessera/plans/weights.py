@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import job_dir, ship_package
+from tessera.session import new_folder, ship_package
 
 PACK_BLOCK = 32
 
@@ -88,7 +88,7 @@ def packed_row(spark: SparkSession, vals: Column) -> Column:
 
 def quantized_weight_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Whole job: merge the adapters, pack every matrix row into 4-bit blocks and write the block table."""
-    out_dir = out_dir or job_dir(spark, "quantized_weight_export", base)
+    out_dir = out_dir or new_folder(spark, "quantized_weight_export")
     packed = lora_merge(spark, base).select("tensor_id", "row_no", "tensor_name", F.posexplode(packed_row(spark, F.col("vals"))).alias("block", "packed"))
-    packed.select("tensor_id", "row_no", "block", "tensor_name", "packed").write.mode("overwrite").parquet(f"{out_dir}/blocks")
+    packed.select("tensor_id", "row_no", "block", "tensor_name", "packed").write.parquet(f"{out_dir}/blocks")
     return spark.read.parquet(f"{out_dir}/blocks")

@@ -78,7 +78,7 @@ def write_lines(lines: DataFrame, path: str, head: str | None = None, tail: str
         if tail is not None:
             yield pa.RecordBatch.from_pydict({"line": [tail]})
 
-    lines.mapInArrow(framed, "line string").write.mode("overwrite").text(path)
+    lines.mapInArrow(framed, "line string").write.text(path)
 
 
 def csv_line(columns: list[Column]) -> Column:
