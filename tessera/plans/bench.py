@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.graph import ancestor_closure
 from tessera.operators.ordered import running_totals
-from tessera.session import new_folder
+from tessera.session import checkpoint_root, new_folder
 from tessera.sources.files import csv_line, sql_literal, write_lines
 from tessera.sources.tables import read_table
 
@@ -206,7 +206,8 @@ def to_markdown(df: DataFrame, columns: list[str], order: list[str]) -> DataFram
     Widths are the maximum cell length per column (one aggregate); each line is
     built with rpad and numbered by a running count.  Returns (line_no, line).
     """
-    cells = df.select(*order, *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") for c in columns])
+    checkpoint_root(df.sparkSession)
+    cells = df.select(*order, *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") for c in columns]).checkpoint()  # read for the widths, then for the lines
     widths = cells.agg(*[F.greatest(F.max(F.char_length(f"_{c}")), F.lit(len(c)), F.lit(3)).alias(c) for c in columns]).first()
     header = "| " + " | ".join(c.ljust(widths[c]) for c in columns) + " |"
     rule = "| " + " | ".join("-" * widths[c] for c in columns) + " |"
