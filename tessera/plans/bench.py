@@ -111,6 +111,7 @@ def compare_builds(runs: DataFrame, base_commit: str, compare_commit: str) -> Da
 
     Each side is reduced to (settings, mean avg_ts) before the join, which equals
     averaging over all joined run pairs of a settings group without forming them.
+    The speed-up is null where no base run has samples, since their speed is 0.
     """
     stats = run_stats(runs)
     keys = list(SETTINGS)
@@ -120,7 +121,7 @@ def compare_builds(runs: DataFrame, base_commit: str, compare_commit: str) -> Da
 
     j = side(base_commit, "ts_base").join(side(compare_commit, "ts_compare"), keys)
     return j.select(
-        *SHOWN, test_name(F.col("n_prompt"), F.col("n_gen")).alias("test"), "ts_base", "ts_compare", (F.col("ts_compare") / F.col("ts_base")).alias("speedup"), *[k for k in keys if k not in SHOWN]
+        *SHOWN, test_name(F.col("n_prompt"), F.col("n_gen")).alias("test"), "ts_base", "ts_compare", F.try_divide("ts_compare", "ts_base").alias("speedup"), *[k for k in keys if k not in SHOWN]
     )
 
 

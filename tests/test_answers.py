@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.infill import infill_survivors, join_continuations
 from tessera.plans import answers, bench, evaluation
@@ -62,6 +63,28 @@ def test_infill_filter_on_rows(spark):
     assert any(len(f) > 1 for f in found.values()) and any(set(f) == {0} for f in found.values())
 
 
+@pytest.fixture(scope="module")
+def unsampled_base(spark, tmp_path_factory) -> str:
+    """Tables made up for the test: two builds with equal settings, where the older one's run has no samples."""
+    given, base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path_factory.mktemp("unsampled"))
+    run = spark.read.parquet(f"{given}/bench_results.parquet").where("n_prompt > 0 and n_gen = 0").limit(1).fillna("").fillna(0).fillna(False)
+    old = {"run_id": F.lit(1), "build_commit": F.lit("aaaaaaa"), "build_number": F.lit(1), "samples_ns": F.array()}
+    new = {"run_id": F.lit(2), "build_commit": F.lit("bbbbbbb"), "build_number": F.lit(2), "samples_ns": F.array(F.lit(1_000_000_000))}
+    kinds = dict(run.dtypes)
+    made = [run.withColumns({c: v.cast(kinds[c]) for c, v in x.items()}) for x in (old, new)]
+    made[0].unionByName(made[1]).write.parquet(f"{base}/bench_results.parquet")
+    commits = spark.read.parquet(f"{given}/commits.parquet")
+    links = spark.createDataFrame([("a" * 40, None), ("b" * 40, "a" * 40)], "commit_hash string, parent_hash string")
+    rest = commits.drop("commit_hash", "parent_hash").limit(1)
+    links.crossJoin(rest).select(commits.columns).write.parquet(f"{base}/commits.parquet")
+    return base
+
+
+def test_builds_compare_without_samples(spark, unsampled_base):
+    row = bench.bench_compare_builds(spark, unsampled_base).first()
+    assert row.ts_base == 0 and row.ts_compare > 0 and row.speedup is None
+
+
 def test_markdown_lines(spark):
     rows = spark.createDataFrame([("b", 10), ("a", None), ("b", 10)], "name string, n int")
     lines = [r.line for r in bench.to_markdown(rows, ["name", "n"], ["name"]).orderBy("line_no").collect()]
