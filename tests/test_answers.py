@@ -85,6 +85,11 @@ def test_builds_compare_without_samples(spark, unsampled_base):
     assert row.ts_base == 0 and row.ts_compare > 0 and row.speedup is None
 
 
+def test_report_leaves_an_unknown_speedup_empty(spark, unsampled_base):
+    lines = [r.line for r in bench.bench_report_render(spark, unsampled_base).orderBy("line_no").collect()]
+    assert len(lines) == 3 and lines[2].split("|")[-4].strip() == "0.00" and lines[2].split("|")[-2].strip() == ""
+
+
 def test_markdown_lines(spark):
     rows = spark.createDataFrame([("b", 10), ("a", None), ("b", 10)], "name string, n int")
     lines = [r.line for r in bench.to_markdown(rows, ["name", "n"], ["name"]).orderBy("line_no").collect()]
