@@ -69,3 +69,11 @@ def test_drafts_equal_a_plain_replay(spark, sf0001):
         assert r.draft == draft
         actual = streams[r.req_id][r.ctx_len : r.ctx_len + 4]
         assert r.n_accepted == next((i for i, (a, b) in enumerate(zip(draft, actual)) if a != b), min(len(draft), len(actual)))
+
+
+def test_a_context_extends_its_own_draft():
+    # made up for the test: "aba" was followed by "c" once, which is enough for a key of three tokens
+    context = list("abacaba")
+    assert requests.extend_draft(context, [], 4) == ["c", "a", "b", "a"]
+    assert requests.extend_draft(context, ["x"], 4) == ["x"]  # never seen, so nothing follows
+    assert requests.extend_draft(["a", None, "a", None, "a"], [], 4) == []  # an unknown token can't be drafted
