@@ -96,6 +96,14 @@ def test_markdown_lines(spark):
     assert lines == ["| name | n   |", "| ---- | --- |", "| a    |     |", "| b    | 10  |", "| b    | 10  |"]
 
 
+def test_markdown_lines_are_numbered_over_many_ranges(spark):
+    names = [f"n{i:03}" for i in range(300)]
+    rows = spark.createDataFrame([(n,) for n in reversed(names)], "name string").repartition(5)
+    lines = bench.to_markdown(rows, ["name"], ["name"]).orderBy("line_no").collect()
+    assert [r.line_no for r in lines] == list(range(1, 303))
+    assert [r.line for r in lines[2:]] == [f"| {n} |" for n in names]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_kept_log_gives_the_same_divergence(spark, folder, tmp_path):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
