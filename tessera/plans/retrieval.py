@@ -2,7 +2,8 @@
 
 Exact top-k search compares every query with every document, but never as rows:
 both are dealt into blocks, a task scores one pair of blocks with numpy and keeps the
-k best per query, and a final merge per query picks the overall k best.
+k best per query, and a final merge per query picks the overall k best.  Matrix products
+in single precision tell which documents can be among them; only these are scored exactly.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ TAKEN_SUFFIXES = ("txt", "pdf")
 CHUNK_BYTES = 64
 TOP_K = 5
 QUERY_MODULUS = 10
-QUERY_BLOCK, DOC_BLOCK = 2048, 65536
+QUERY_BLOCK, DOC_BLOCK = 65536, 131072
+QUERY_TILE, DOC_TILE = 512, 2048  # multiplied at once, so that the products stay in a core's cache
+PAIRS_AT_ONCE = 65536
 MAXABS_TARGET = 32760.0
 SPLIT_SIZE = 500
 SPLIT_OVERLAP = 100
@@ -190,30 +193,80 @@ def vector_normalize(spark: SparkSession, base: str) -> DataFrame:
 HITS_SCHEMA = "query_id long, doc_id long, similarity double"
 
 
-def _best_in_blocks(k: int):
-    """Per block of queries and block of documents: each query's k best, the smaller doc_id among equals.
+def _equal_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct vector, and the number of its distinct vector for every row."""
+    whole = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
+    _, first, number = np.unique(whole, return_index=True, return_inverse=True)
+    return first, number
+
+
+def _directions(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Unit vectors in single precision; NaN where the length is zero or too extreme to divide by."""
+    usable = (lengths > 1e-100) & (lengths < 1e100)
+    return (vectors / np.where(usable, lengths, np.nan)[:, None]).astype(np.float32)
+
 
-    Rows are multiplied one by one, so a similarity doesn't depend on the rest of its block.
+def nearest_rows(queries: np.ndarray, docs: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query the row numbers of its k most cosine-similar documents, best first, and the exact similarities.
+
+    The smaller row number wins among equals, NaN counts as most similar, and -1 fills up
+    where there are fewer documents.  A product in single precision only rules documents
+    out, with room for its rounding.  A similarity doesn't depend on the other rows.
     """
+    query_lengths, doc_lengths = np.array([np.linalg.norm(q) for q in queries]), np.linalg.norm(docs, axis=1)
+    asked, held = _directions(queries, query_lengths), _directions(docs, doc_lengths)
+    rounding = (docs.shape[1] + 8) * 2.0**-23
+    products = np.empty(QUERY_TILE * DOC_TILE, dtype=np.float32)
+    best, found = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
+
+    def exact(q: np.ndarray, d: np.ndarray) -> np.ndarray:
+        both = query_lengths[q] * doc_lengths[d]
+        dots = [np.einsum("ij,ij->i", docs[d[i : i + PAIRS_AT_ONCE]], queries[q[i : i + PAIRS_AT_ONCE]]) for i in range(0, len(q), PAIRS_AT_ONCE)]
+        similarity = np.where(both > 0, np.concatenate([*dots, []]) / np.where(both > 0, both, 1.0), 0.0)
+        similarity[(query_lengths[q] == 0) & (doc_lengths[d] == 0)] = 1.0
+        return similarity
+
+    for top in range(0, len(queries), QUERY_TILE):
+        for left in range(0, len(docs), DOC_TILE):
+            some, others = asked[top : top + QUERY_TILE], held[left : left + DOC_TILE]
+            near = np.matmul(some, others.T, out=products[: len(some) * len(others)].reshape(len(some), len(others)))
+            reach = best[top : top + QUERY_TILE, -1] - rounding
+            if left == 0 and near.shape[1] > k:  # nothing is known yet: the k best products set the limit
+                reach = np.partition(np.where(np.isnan(near), -np.inf, near), -k, axis=1)[:, -k] - 2 * rounding
+            q, d = np.divmod(np.flatnonzero(~(near < reach.astype(np.float32)[:, None])), len(others))
+            if len(q) == 0:
+                continue
+            q, d = q + top, d + left
+            score = exact(q, d)
+            touched = np.unique(q)
+            q, d = np.concatenate([q, np.repeat(touched, k)]), np.concatenate([d, found[touched].ravel()])
+            score = np.concatenate([np.where(np.isnan(score), np.inf, score), best[touched].ravel()])
+            order = np.lexsort((d, -score, q))
+            kept = order[np.searchsorted(q[order], touched)[:, None] + np.arange(k)]
+            best[touched], found[touched] = score[kept], d[kept]
+
+    similarity = exact(np.repeat(np.arange(len(queries)), k), found.ravel()).reshape(found.shape) if len(docs) else best
+    return found, similarity
+
+
+def _best_in_blocks(k: int):
+    """Per block of queries and block of documents: each query's k best, the smaller doc_id among equals."""
 
     def score(queries: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
-        hits = []
-        if len(docs):
-            vectors = np.vstack(docs["embedding"].to_numpy()).astype(np.float64)
-            ids = docs["vec_id"].to_numpy(dtype=np.int64)
-            lengths = np.linalg.norm(vectors, axis=1)
-            for query_id, query in zip(queries["vec_id"], queries["embedding"]):
-                query = np.asarray(query, dtype=np.float64)
-                length = np.linalg.norm(query)
-                both = lengths * length
-                similarity = np.where(both > 0, np.einsum("ij,j->i", vectors, query) / np.where(both > 0, both, 1.0), 0.0)
-                if length == 0:
-                    similarity[lengths == 0] = 1.0
-                reach = np.partition(similarity, -k)[-k] if k < len(ids) else -np.inf
-                near = np.flatnonzero(~(similarity < reach))
-                near = near[np.lexsort((ids[near], -similarity[near]))[:k]]
-                hits.append(pd.DataFrame({"query_id": query_id, "doc_id": ids[near], "similarity": similarity[near]}))
-        return pd.concat(hits) if hits else pd.DataFrame({"query_id": [], "doc_id": [], "similarity": []})
+        if queries.empty or docs.empty:
+            return pd.DataFrame({"query_id": [], "doc_id": [], "similarity": []})
+        docs = docs.sort_values("vec_id")
+        ids, vectors = docs["vec_id"].to_numpy(dtype=np.int64), np.vstack(docs["embedding"].to_numpy()).astype(np.float64, copy=False)
+        # of equal documents only the first k can be among the best, and equal queries find the same
+        number = pd.Series(_equal_rows(vectors)[1])
+        first = (number.groupby(number).cumcount() < k).to_numpy()
+        if not first.all():
+            ids, vectors = ids[first], vectors[first]
+        asked = np.vstack(queries["embedding"].to_numpy()).astype(np.float64, copy=False)
+        distinct, number = _equal_rows(asked)
+        found, similarity = (x[number] for x in nearest_rows(asked[distinct], vectors, k))
+        hit = found >= 0
+        return pd.DataFrame({"query_id": np.repeat(queries["vec_id"].to_numpy(), k)[hit.ravel()], "doc_id": ids[found[hit]], "similarity": similarity[hit]})
 
     return score
 
@@ -223,14 +276,20 @@ def topk_search(queries: DataFrame, docs: DataFrame, k: int = TOP_K, query_block
 
     ``queries`` and ``docs`` hold (vec_id, embedding).  Both are dealt into blocks of
     bounded size, and each pair of blocks is scored by one task, which keeps k documents
-    per query.  No vector passes the driver.  Ties go to the smaller doc_id.
+    per query.  No vector passes the driver.  Ties go to the smaller doc_id.  Queries are
+    cut into smaller blocks when there would be too few pairs for all cores.
     """
-    n_query, n_doc = max(1, math.ceil(queries.count() / query_block)), max(1, math.ceil(docs.count() / doc_block))
+    ship_package(queries.sparkSession)
+    n_queries, n_doc = queries.count(), max(1, math.ceil(docs.count() / doc_block))
+    wanted = math.ceil(4 * queries.sparkSession.sparkContext.defaultParallelism / n_doc)
+    n_query = max(1, math.ceil(n_queries / query_block), min(wanted, math.ceil(n_queries / QUERY_TILE)))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = queries.select("vec_id", "embedding", own(n_query).alias("query_block"), each(n_doc).alias("doc_block"))
     held = docs.select("vec_id", "embedding", own(n_doc).alias("doc_block"), each(n_query).alias("query_block"))
     blocks = ["query_block", "doc_block"]
+    tasks = 4 * n_query * n_doc  # with room to spare, so that few tasks get two pairs
+    asked, held = asked.repartition(tasks, *blocks), held.repartition(tasks, *blocks)
     hits = asked.groupBy(*blocks).cogroup(held.groupBy(*blocks)).applyInPandas(_best_in_blocks(k), HITS_SCHEMA)
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("doc_id"))
     ranked = hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from tessera.plans import retrieval
@@ -93,6 +94,34 @@ def test_topk_in_several_query_batches_equals_one_batch(spark):
     assert one == many
 
 
+def test_nearest_rows_equal_scoring_every_pair():
+    rng = np.random.default_rng(5)
+    docs = rng.integers(-1, 3, (5000, 6)).astype(float)  # many equal directions and zero vectors
+    docs[7], docs[9], docs[11] = 1e-170, 1e200, docs[7] * 1e-9
+    queries = np.vstack([rng.normal(size=(700, 6)), docs[:40], np.zeros((1, 6))])
+    found, similarity = retrieval.nearest_rows(queries, docs, 5)
+    lengths = np.linalg.norm(docs, axis=1)
+    for query, rows, near in zip(queries, found, similarity):
+        length = np.linalg.norm(query)
+        both = lengths * length
+        with np.errstate(all="ignore"):
+            every = np.where(both > 0, np.einsum("ij,j->i", docs, query) / np.where(both > 0, both, 1.0), 0.0)
+        every[(lengths == 0) & (length == 0)] = 1.0
+        best = np.lexsort((np.arange(len(docs)), -np.where(np.isnan(every), np.inf, every)))[:5]
+        assert rows.tolist() == best.tolist()
+        np.testing.assert_array_equal(near, every[best])
+    few, _ = retrieval.nearest_rows(queries[:3], docs[:2], 5)
+    assert (np.sort(few, axis=1)[:, :3] == -1).all() and set(few[0]) == {-1, 0, 1}
+
+
+def test_topk_finds_every_query_among_copies(spark):
+    rows = [(i, [1.0, float(i % 3), 0.0]) for i in range(90)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = docs.where("vec_id < 6")
+    found = {(r.query_id, r.rank): r.doc_id for r in retrieval.topk_search(queries, docs, 4, query_block=4, doc_block=50).collect()}
+    assert found == {(q, rank): q % 3 + 3 * (rank - 1) for q in range(6) for rank in range(1, 5)}
+
+
 def _sequential_batches(sizes: list[int], budget: int) -> list[int]:
     fill, batch, out = 0, 0, []
     for x in sizes:
