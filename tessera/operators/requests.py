ngram_cache_build: shuffle n-grams as texts

Symptom: building the n-gram table shuffled 215 MB for 26 MB of request events.
Evidence: 176 MB of it were counted n-grams, 48 bytes a row, mostly the offsets and padding of arrays of short tokens.
Fix: n-grams are grouped by one text of their tokens and turned back into arrays after the shuffle; null tokens, broken UTF-8 and control characters are coded, so counts stay exact. Counting still starts before the shuffle, so frequent n-grams don't pile up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 624 -> 609 s, shuffle 1.90 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 2377 -> 2106 s, shuffle 10.18 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 56 -> 48 s, peak JVM execution memory of a task 1074 -> 839 MB.

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stop strings that end generation, in the order they are checked.
 STOP_WORDS = ("</s>", "<|im_end|>", "###", "\nUser:", "<|eot_id|>")
 
+# Control characters in an n-gram's text: one stands between tokens, one before a token in hexadecimal.
+BETWEEN, CODED = "\x1f", "\x1e"
+
 
 def distinct_events(df: DataFrame) -> DataFrame:
     """One row per event_id; repeated deliveries are identical copies.
@@ -44,10 +49,15 @@ def stop_cut(text: Column, stops: tuple[str, ...] = STOP_WORDS) -> tuple[Column,
     return out, stopped, F.when(stopped, F.lit(0)).otherwise(held).cast("int")
 
 
-def ngram_rows(pieces: Column, n_min: int = 1, n_max: int = 4) -> Column:
-    """array<struct<n, ngram, next>> of every (key of n tokens, next token) in a stream."""
+def ngram_row(*tokens: Column) -> Column:
+    """struct<n, ngram, next> of a key's tokens and the next token."""
+    return F.struct(F.lit(len(tokens) - 1).alias("n"), F.array(*tokens[:-1]).alias("ngram"), tokens[-1].alias("next"))
+
+
+def ngram_rows(pieces: Column, n_min: int = 1, n_max: int = 4, row: Callable[..., Column] = ngram_row) -> Column:
+    """array of one ``row`` for every (key of n tokens, next token) in a stream."""
     def entry(n: int):
-        return lambda i: F.struct(F.lit(n).alias("n"), F.slice(pieces, i - n + 1, n).alias("ngram"), F.element_at(pieces, i + 1).alias("next"))
+        return lambda i: row(*[F.get(pieces, i - back) for back in range(n, -1, -1)])
 
     per_n = []
     for n in range(n_min, n_max + 1):
@@ -56,10 +66,45 @@ def ngram_rows(pieces: Column, n_min: int = 1, n_max: int = 4) -> Column:
     return F.flatten(F.array(*per_n))
 
 
+def _plain(text: Column) -> Column:
+    return F.is_valid_utf8(text) & ~text.contains(BETWEEN) & ~text.contains(CODED)
+
+
+def _as_texts(tokens: Column) -> Column:
+    """Tokens as they stand in an n-gram's text: unchanged, or in hexadecimal where the text could not be split back into them."""
+    coded = F.transform(tokens, lambda t: F.when(_plain(t), t).otherwise(F.concat(F.lit(CODED), F.coalesce(F.hex(t), F.lit("")))))
+    return F.when(_plain(F.array_join(tokens, " ", CODED)), tokens).otherwise(coded)  # one look at all tokens is enough for most arrays
+
+
+def _from_text(token: Column) -> Column:
+    code = F.nullif(F.substr(token, F.lit(2)), F.lit(""))  # a null token has no code
+    return F.when(token.startswith(CODED), F.unhex(code).cast("string")).otherwise(token)
+
+
+def _with_tokens(counts: DataFrame, n_min: int = 1, n_max: int | None = None) -> DataFrame:
+    """(text, n, ngram, next, cnt) of (text, cnt).
+
+    If the longest key is known, coded tokens are read one by one: a lambda would keep
+    the whole projection out of generated code, although few texts need it.
+    """
+    parts = F.split("text", BETWEEN)
+    decoded = F.transform(parts, _from_text) if n_max is None else F.slice(F.array(*[_from_text(F.get(parts, i)) for i in range(n_max + 1)]), F.lit(1), F.size(parts))
+    tokens = F.when(F.col("text").contains(CODED), decoded).otherwise(parts)
+    size = F.size("tokens") - 1
+    return counts.select("text", tokens.alias("tokens"), "cnt").select(
+        "text", (F.lit(n_min) if n_min == n_max else size).alias("n"), F.slice("tokens", F.lit(1), size).alias("ngram"), F.element_at("tokens", -1).alias("next"), "cnt"
+    )
+
+
 def ngram_table(streams: DataFrame, n_min: int = 1, n_max: int = 4) -> DataFrame:
-    """(n, ngram, next, cnt) over all streams; partial aggregation runs before the shuffle."""
-    rows = streams.select(F.explode(ngram_rows(F.col("pieces"), n_min, n_max)).alias("g"))
-    return rows.groupBy(F.col("g.n").alias("n"), F.col("g.ngram").alias("ngram"), F.col("g.next").alias("next")).agg(F.count(F.lit(1)).alias("cnt"))
+    """(text, n, ngram, next, cnt) over all streams; partial aggregation runs before the shuffle.
+
+    ``text`` is the key with the next token.  Rows are grouped by it: in a shuffle
+    an array of short tokens takes more than twice the room of their text.
+    """
+    coded = streams.select(_as_texts(F.col("pieces")).alias("pieces"))
+    texts = coded.select(F.explode(ngram_rows(F.col("pieces"), n_min, n_max, lambda *tokens: F.concat_ws(BETWEEN, *tokens))).alias("text"))
+    return _with_tokens(texts.groupBy("text").agg(F.count(F.lit(1)).alias("cnt")), n_min, n_max)
 
 
 def merge_ngram_tables(*tables: DataFrame) -> DataFrame:
