ngram_cache_merge: merge n-gram tables by their texts

Symptom: merging two n-gram tables shuffled 227 MB for 26 MB of request events.
Evidence: 188 MB of it were the two tables' n-grams as arrays; since tables are spread by their texts, merging by the arrays would even add a shuffle.
Fix: tables are merged by the text that they are already spread by, and only the merged rows are turned back into arrays; a stored table without texts gets them first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 558 -> 625 s, shuffle 2.04 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 940 -> 1275 MB; at 6 GB of input CPU 2172 -> 2167 s, shuffle 10.10 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 54 -> 45 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,11 +109,13 @@ def ngram_table(streams: DataFrame, n_min: int = 1, n_max: int = 4) -> DataFrame
 
 
 def merge_ngram_tables(*tables: DataFrame) -> DataFrame:
-    """Union of n-gram tables with counts added; commutative and associative."""
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out.groupBy("n", "ngram", "next").agg(F.sum("cnt").alias("cnt"))
+    """Union of n-gram tables with counts added; commutative and associative.
+
+    Tables that still have their ``text`` are spread by it already and need no further shuffle.
+    """
+    text = F.array_join(_as_texts(F.concat("ngram", F.array("next"))), BETWEEN)
+    counts = [(t if "text" in t.columns else t.withColumn("text", text)).select("text", "cnt") for t in tables]
+    return _with_tokens(reduce(DataFrame.union, counts).groupBy("text").agg(F.sum("cnt").alias("cnt")))
 
 
 def static_predictions(table: DataFrame, n: int = 2, min_total: int = 2, min_share_pct: int = 50) -> DataFrame:

@@ -46,3 +46,10 @@ def test_ngram_table_counts_any_token_exactly(spark):
 def test_ngram_table_shuffles_texts_instead_of_arrays(spark):
     (shuffle,) = shuffles(R.ngram_table(streams(spark)))
     assert shuffle.startswith("hashpartitioning(text#")
+
+
+def test_merged_tables_equal_the_table_of_all_streams(spark):
+    odd, even = (R.ngram_table(streams(spark).where(F.col("req_id") % 2 == k)) for k in (1, 0))
+    assert counted(R.merge_ngram_tables(odd, even)) == EXPECTED
+    assert counted(R.merge_ngram_tables(even.drop("text"), odd)) == EXPECTED  # as a stored table comes back
+    assert len(shuffles(R.merge_ngram_tables(odd, even))) == 2  # those of the two tables
