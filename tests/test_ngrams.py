@@ -53,3 +53,14 @@ def test_merged_tables_equal_the_table_of_all_streams(spark):
     assert counted(R.merge_ngram_tables(odd, even)) == EXPECTED
     assert counted(R.merge_ngram_tables(even.drop("text"), odd)) == EXPECTED  # as a stored table comes back
     assert len(shuffles(R.merge_ngram_tables(odd, even))) == 2  # those of the two tables
+
+
+def test_static_predictions_shuffle_each_candidate_once(spark):
+    # made up for the test: a tie, a tie with an unknown token, and a key that only an unknown token follows
+    rows = [(["a", "b"], "d", 2), (["a", "b"], "c", 2), (["a", "c"], None, 3), (["a", "c"], "x", 3), (["a", None], None, 1), (["b", "b"], "y", 1), (["b", "b"], "z", 4)]
+    table = spark.createDataFrame([(2, *r) for r in rows] + [(1, ["a"], "b", 9)], "n int, ngram array<string>, next string, cnt long")
+    found = R.static_predictions(table)
+    assert {(*r.ngram, r.best, r.max_cnt, r.total, r.accepted) for r in found.collect()} == {
+        ("a", "b", "c", 2, 4, True), ("a", "c", "x", 3, 6, True), ("a", None, None, 1, 1, False), ("b", "b", "z", 4, 5, True)
+    }
+    assert "min_by(" not in found._jdf.queryExecution().executedPlan().toString()  # it carries the token beside its rank
